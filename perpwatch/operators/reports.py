@@ -243,7 +243,7 @@ def select_markets(quotes: DataFrame, subscriptions: DataFrame, max_broadcast_ro
     """Quotes of subscribed markets only; the market list is broadcast after a size check."""
     subs = subscribed_markets(subscriptions)
     side = F.broadcast(subs) if subs.count() <= max_broadcast_rows else subs
-    return quotes.join(side, MARKET, "left_semi")
+    return quotes.join(side, MARKET, "left_semi").select(*quotes.columns)
 
 
 def subscription_coverage(subscriptions: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:

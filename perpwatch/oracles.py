@@ -1 +1,42 @@
-ORACLE_SQL = {}
+"""Reference SQL by query name, for comparing the jobs with an independent engine."""
+
+from perpwatch.plans import features_sql as FS
+from perpwatch.plans import reports_sql as RS
+from perpwatch.plans import rules_sql as US
+
+ORACLE_SQL = {
+    "build_features_1m": FS.MINUTE_FEATURES_SQL,
+    "last_quote_per_minute": FS.LAST_QUOTE_PER_MINUTE_SQL,
+    "latest_quote": FS.LATEST_QUOTE_SQL,
+    "quote_metrics": FS.QUOTE_METRICS_SQL,
+    "scan_quotes_range": FS.QUOTES_IN_RANGE_SQL,
+    "snapshot_features": FS.SNAPSHOT_FEATURES_SQL,
+    "dedupe_features": FS.LATEST_WRITE_PER_KEY_SQL,
+    "upsert_features": FS.UPSERTED_FEATURES_SQL,
+    "rebuild_recent_features": FS.REBUILT_RECENT_FEATURES_SQL,
+    "select_markets": FS.SUBSCRIBED_QUOTES_SQL,
+    "ingestion_health": RS.INGESTION_HEALTH_SQL,
+    "market_coverage": RS.MARKET_COVERAGE_SQL,
+    "data_freshness": RS.FEED_AGE_SQL,
+    "dead_feeds": RS.SILENT_QUOTE_FEEDS_SQL,
+    "market_health_trend": RS.HOURLY_HEALTH_TREND_SQL,
+    "volume_trend": RS.HOURLY_VOLUME_SQL,
+    "top_traded_markets": RS.TOP_NOTIONAL_MARKETS_SQL,
+    "risk_scores": RS.TRAILING_RISK_SCORES_SQL,
+    "feature_gaps": RS.MISSING_MINUTE_RUNS_SQL,
+    "reconcile_features": RS.STORED_VERSUS_REBUILT_SQL,
+    "duplicate_trades": RS.REPEATED_TRADES_SQL,
+    "book_quality": RS.HOURLY_BOOK_QUALITY_SQL,
+    "subscription_coverage": RS.SUBSCRIBED_VERSUS_DELIVERING_SQL,
+    "load_rules": US.LOADED_RULES_SQL,
+    "recent_features": US.NEWEST_RECENT_ROWS_SQL,
+    "head_and_prev": US.HEAD_AND_PREVIOUS_SQL,
+    "scope_rules": US.SCOPED_PAIRS_SQL,
+    "rule_breaches": US.BREACHING_ROWS_SQL,
+    "evaluate_rules": US.PASS_EVENTS_SQL,
+    "evaluation_summary": US.PASS_SUMMARY_SQL,
+    "append_risk_events": US.LOG_AFTER_APPEND_SQL,
+    "dedupe_risk_events": US.DISTINCT_EVENTS_SQL,
+    "risk_monitor": US.EVENTS_PER_RULE_SQL,
+    "top_alerting_markets": US.TOP_ALERTING_SQL,
+}
