@@ -123,7 +123,7 @@ def cooloff_filter(breaches: DataFrame, minutes: int = 3) -> DataFrame:
 
 
 def evaluate_rules(features: DataFrame, rules: DataFrame, as_of, prior_events: DataFrame | None = None,
-                   settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+                   settings: RuleSettings = DEFAULT_SETTINGS, deduplicated: bool = False) -> DataFrame:
     """One rule pass at ``as_of``: the events it fires.
 
     Each market's newest recent row is tested, with the row before it as ``prev``.
@@ -131,8 +131,8 @@ def evaluate_rules(features: DataFrame, rules: DataFrame, as_of, prior_events: D
     ``as_of - cool-off < ts <= as_of``.
     """
     as_of = _as_ts(as_of)
-    heads = head_and_prev(recent_features(dedupe_features(features), as_of,
-                                          settings.lookback_minutes, settings.min_rows))
+    rows = features if deduplicated else dedupe_features(features)
+    heads = head_and_prev(recent_features(rows, as_of, settings.lookback_minutes, settings.min_rows))
     hits = tested(scope_join(heads, rules_side(rules))).where("breach")
     if prior_events is not None:
         since = F.timestamp_micros(micros(as_of) - F.lit(settings.cooloff_minutes * MICROS_PER_MINUTE))
@@ -142,9 +142,10 @@ def evaluate_rules(features: DataFrame, rules: DataFrame, as_of, prior_events: D
     return format_events(hits, as_of, F.col("ts"))
 
 
-def markets_checked(features: DataFrame, as_of, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return head_and_prev(recent_features(dedupe_features(features), as_of,
-                                         settings.lookback_minutes, settings.min_rows))
+def markets_checked(features: DataFrame, as_of, settings: RuleSettings = DEFAULT_SETTINGS,
+                    deduplicated: bool = False) -> DataFrame:
+    rows = features if deduplicated else dedupe_features(features)
+    return head_and_prev(recent_features(rows, as_of, settings.lookback_minutes, settings.min_rows))
 
 
 def _tick_ceil(us: Column, tick_us: int) -> Column:

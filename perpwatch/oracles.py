@@ -15,6 +15,8 @@ ORACLE_SQL = {
     "upsert_features": FS.UPSERTED_FEATURES_SQL,
     "rebuild_recent_features": FS.REBUILT_RECENT_FEATURES_SQL,
     "select_markets": FS.SUBSCRIBED_QUOTES_SQL,
+    "stream_features_1m": FS.STREAMED_FEATURES_SQL,
+    "stream_ingestion_health": FS.HOURLY_ON_TIME_COUNTS_SQL,
     "ingestion_health": RS.INGESTION_HEALTH_SQL,
     "market_coverage": RS.MARKET_COVERAGE_SQL,
     "data_freshness": RS.FEED_AGE_SQL,

@@ -27,9 +27,12 @@ def _metrics(as_of_us: str | None = None, snapshot: bool = False) -> str:
   CASE WHEN bid_price > 0 AND ask_price > 0 THEN CAST(ask_price + bid_price AS DOUBLE) / 2 END AS mid"""
 
 
-def minute_features_sql(source: str = "raw_book_l1", where: str = "TRUE", as_of_us: str | None = None) -> str:
+def minute_features_sql(source: str = "raw_book_l1", where: str = "TRUE", as_of_us: str | None = None,
+                        ctes: str = "") -> str:
+    prefix = f"{ctes}," if ctes else ""
     return f"""
-WITH q AS (
+WITH {prefix}
+q AS (
   SELECT *, ts AS q_ts, to_timestamp((epoch_us(ts) // 60000000) * 60) AS minute FROM {source} WHERE {where}),
 last AS (
   SELECT DISTINCT ON (venue, symbol, minute) * FROM q
@@ -111,3 +114,28 @@ SUBSCRIBED_QUOTES_SQL = f"""
 WITH {SUBSCRIBED_MARKETS_CTE}
 SELECT q.* FROM raw_book_l1 q WHERE EXISTS (
   SELECT 1 FROM subs s WHERE s.venue = q.venue AND s.symbol = q.symbol)"""
+
+ON_TIME_QUOTES_CTE = """
+on_time AS (
+  SELECT * FROM (
+    SELECT *, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+    FROM raw_book_l1)
+  WHERE prior_us IS NULL OR (epoch_us(ts) // 60000000) * 60000000 + 60000000 + 180000000 > prior_us)"""
+
+STREAMED_FEATURES_SQL = minute_features_sql(source="on_time", ctes=ON_TIME_QUOTES_CTE)
+
+HOURLY_ON_TIME_COUNTS_SQL = """
+WITH marked AS (
+  SELECT 'trades' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us FROM raw_trades
+  UNION ALL
+  SELECT 'quotes' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us FROM raw_book_l1),
+on_time AS (
+  SELECT * FROM marked
+  WHERE prior_us IS NULL OR (epoch_us(ts) // 3600000000) * 3600000000 + 3600000000 + 600000000 > prior_us)
+SELECT venue, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS bucket_start,
+  CAST(count(*) FILTER (WHERE feed = 'trades') AS BIGINT) AS trades,
+  CAST(count(*) FILTER (WHERE feed = 'quotes') AS BIGINT) AS quotes
+FROM on_time GROUP BY ALL"""
