@@ -209,6 +209,20 @@ END
 """
 
 
+def spread_for_decoding(frames: DataFrame) -> DataFrame:
+    """Spreads a batch of frames over all cores when its scan yields fewer partitions.
+
+    Decoding is CPU-bound; a large landed table already has one split per block and is
+    left as it is, while a few large files would otherwise decode on a few cores.
+    """
+    if frames.isStreaming:
+        return frames
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.rdd.getNumPartitions() >= cores:
+        return frames
+    return frames.repartition(cores)
+
+
 def decode_records(frames: DataFrame) -> DataFrame:
     """Every output record of every frame, before copies of a seq are collapsed.
 
@@ -216,7 +230,7 @@ def decode_records(frames: DataFrame) -> DataFrame:
     price, size, side, bid_price, bid_size, ask_price, ask_size, reason, payload
     (payload only on rejections) and received_at.
     """
-    parsed = parse_frames(frames)
+    parsed = parse_frames(spread_for_decoding(frames))
     with_top = parsed.withColumn(
         "top", F.when((F.col("kind") == "quote") & (F.col("venue") == HYPERLIQUID), F.expr(book_top_sql(_H_LEVELS))))
     exploded = with_top.select("seq", "venue", "payload", "received_at",
@@ -229,8 +243,15 @@ def decode_records(frames: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One record per (record, seq, element): copies of a frame share its seq."""
-    return records.dropDuplicates(["record", "seq", "element"])
+    """One record per (record, seq, element): copies of a frame share its seq.
+
+    The shuffle is a range partitioning on seq, which also places copies together;
+    seq follows landing order, so each task then holds a contiguous stretch of time
+    and writes few time partitions.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(["record", "seq", "element"])
+    return records.repartitionByRange("seq").dropDuplicates(["record", "seq", "element"])
 
 
 def trades_of(records: DataFrame) -> DataFrame:

@@ -61,3 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, for one run's output table."""
     return f"{shared_dir(spark)}/perpwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage", path: str | None = None):
+    """Computes ``df`` once into a table in the shared folder and reads it back.
+
+    This cuts the lineage like a reliable checkpoint but runs the plan only once (a
+    checkpoint of an uncached plan computes it twice). ``path`` reuses one folder,
+    overwritten on each call, as streaming batches do.
+    """
+    spark = df.sparkSession
+    target = path or new_location(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

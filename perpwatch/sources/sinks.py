@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perpwatch.functions.time import MICROS_PER_HOUR, micros
+from perpwatch.session import materialize
 
 PARTITION_COLUMNS = ["dt", "hr"]
 
@@ -53,8 +54,12 @@ def append_partitioned(df: DataFrame, path: str, ts: str = "ts") -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, ts: str = "ts") -> None:
-    """Replaces exactly the date/hour partitions that ``df`` has rows in."""
-    (with_time_partitions(df, ts).sortWithinPartitions("venue", "symbol", ts)
+    """Replaces exactly the date/hour partitions that ``df`` has rows in.
+
+    For minute-grained tables (one row per market-minute) an hour partition is small,
+    so rows are clustered by partition first and each partition is written as one file.
+    """
+    (with_time_partitions(df, ts).repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", ts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
@@ -75,12 +80,12 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     """
     updates = with_time_partitions(updates)
     if not exists(spark, path):
-        (updates.sortWithinPartitions("venue", "symbol", "ts")
+        (updates.repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", "ts")
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path))
         return
     in_touched = restrict_to(spark.read.parquet(path), updates, PARTITION_COLUMNS)
-    merged = merge_by_key(in_touched, updates.select(*in_touched.columns), list(key)).checkpoint()
-    (merged.sortWithinPartitions("venue", "symbol", "ts")
+    merged = materialize(merge_by_key(in_touched, updates.select(*in_touched.columns), list(key)), "merged")
+    (merged.repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
@@ -91,10 +96,10 @@ def append_new_events(spark: SparkSession, events: DataFrame, path: str,
 
     Only log partitions of the events' own hours are scanned for the check.
     """
-    fresh = events.checkpoint()
+    fresh = materialize(events, "new_events")
     if exists(spark, path):
         logged = restrict_to(spark.read.parquet(path), with_time_partitions(fresh), PARTITION_COLUMNS)
-        fresh = fresh.join(logged.select(*key).distinct(), list(key), "left_anti").checkpoint()
+        fresh = materialize(fresh.join(logged.select(*key).distinct(), list(key), "left_anti"), "new_events")
     appended = fresh.count()
     if appended:
         append_partitioned(fresh, path)

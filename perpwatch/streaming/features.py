@@ -28,6 +28,7 @@ from perpwatch.schemas import FEATURE_COLUMNS
 from perpwatch.sources.sinks import exists, restrict_to, upsert_partitions, with_time_partitions, without_partitions
 from perpwatch.streaming import progress
 from perpwatch.streaming.lateness import is_late, with_prior_max
+from perpwatch.session import materialize
 
 
 @dataclass
@@ -78,14 +79,15 @@ def feature_batch(paths: FeatureStreamPaths, lateness_minutes: int = 3,
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = progress.carry_before(spark, paths.progress, batch_id)
-        batch = batch.checkpoint()
+        batch = materialize(batch, path=f"{paths.root}/_stage/batch")
         scanned = with_prior_max(batch, carry)
         minute_end = micros("ts") - F.pmod(micros("ts"), F.lit(MICROS_PER_MINUTE)) + F.lit(MICROS_PER_MINUTE)
         on_time = scanned.where(~is_late(minute_end, lateness_us))
         last = last_quote_per_minute(on_time).select(
             F.col("minute").alias("ts"), "venue", "symbol", F.col("ts").alias("quote_ts"), "seq", *QUOTE_VALUES)
         if last.take(1):
-            merged = _merge_last_quotes(spark, last, paths.last_quotes).checkpoint()
+            merged = materialize(_merge_last_quotes(spark, last, paths.last_quotes),
+                                 path=f"{paths.root}/_stage/merged")
             upsert_partitions(spark, merged, paths.last_quotes)
             upsert_partitions(spark, features_of_last_quotes(merged), paths.features)
         batch_max = progress.batch_max_us(batch)

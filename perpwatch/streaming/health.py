@@ -12,6 +12,7 @@ from perpwatch.operators import reports as R
 from perpwatch.sources.sinks import exists
 from perpwatch.streaming import progress
 from perpwatch.streaming.lateness import is_late, with_prior_max
+from perpwatch.session import materialize
 
 
 def count_batch(root: str, feed: str, lateness_minutes: int = 10, bucket_minutes: int = 60):
@@ -23,7 +24,7 @@ def count_batch(root: str, feed: str, lateness_minutes: int = 10, bucket_minutes
         spark = batch.sparkSession
         prog = f"{root}/progress/feed={feed}"
         carry = progress.carry_before(spark, prog, batch_id)
-        batch = batch.checkpoint()
+        batch = materialize(batch, path=f"{root}/_stage/{feed}")
         bucket_start = micros("ts") - F.pmod(micros("ts"), F.lit(bucket_us))
         on_time = with_prior_max(batch, carry).where(~is_late(bucket_start + F.lit(bucket_us), lateness_us))
         counts = on_time.groupBy("venue", F.timestamp_micros(bucket_start).alias("bucket_start")).agg(
@@ -51,6 +52,18 @@ def read_ingestion_health(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("feed") == "quotes", F.col("rows")).otherwise(0)).cast("long").alias("quotes"))
 
 
+DEAD_FEED_SCHEMA = ("checked_at timestamp, venue string, symbol string, feed string, last_ts timestamp, "
+                    "age_ms long, batch_id long")
+
+
+def read_dead_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Dead feeds raised by all checks so far (an empty table before any was raised)."""
+    path = f"{root}/dead_feeds"
+    if not exists(spark, path):
+        return spark.createDataFrame([], DEAD_FEED_SCHEMA).drop("batch_id")
+    return spark.read.schema(DEAD_FEED_SCHEMA).parquet(path).drop("batch_id")
+
+
 def freshness_check_batch(trades_path: str, quotes_path: str, out: str, silence_minutes: int,
                           start_as_of_us: int | None, interval_seconds: int):
     """foreachBatch function of the scheduled check: feed ages at the check time.

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perpwatch.operators import normalize as N
 from perpwatch.streaming.progress import write_batch_partition
+from perpwatch.session import materialize
 
 
 def ingest_paths(root: str) -> dict[str, str]:
@@ -24,7 +25,7 @@ def ingest_paths(root: str) -> dict[str, str]:
 
 def ingest_batch(paths: dict[str, str]):
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = N.decode_records(batch).checkpoint()
+        records = materialize(N.decode_records(batch), path=f"{paths['checkpoint']}_stage")
         write_batch_partition(N.trades_of(records), paths["trades"], batch_id)
         write_batch_partition(N.quotes_of(records), paths["quotes"], batch_id)
         write_batch_partition(records.where(F.col("record") == "reject")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perpwatch.operators.features import QUOTE_VALUES, snapshot_features
 from perpwatch.streaming.progress import write_batch_partition
+from perpwatch.session import materialize
 
 
 def latest_per_market(quotes: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def latest_per_market(quotes: DataFrame) -> DataFrame:
 
 def snapshot_batch(out: str):
     def run(latest: DataFrame, batch_id: int) -> None:
-        quotes = latest.select("venue", "symbol", "q.*").checkpoint()
+        quotes = materialize(latest.select("venue", "symbol", "q.*"), path=f"{out}_stage")
         as_of_us = quotes.agg(F.max(F.unix_micros("ts"))).first()[0]
         if as_of_us is None:
             return
