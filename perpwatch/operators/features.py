@@ -1,6 +1,6 @@
 """Quote reduction and market-health features.
 
-The last quote of a group is a ``max_by`` over ``(ts, seq)``: an aggregate with a
+The last quote of a group is a ``max`` over ``(ts, seq, values)``: an aggregate with a
 map-side partial step, so a busy market is reduced before the shuffle and never lands
 whole on one task.
 """
@@ -22,6 +22,15 @@ from perpwatch.schemas import FEATURE_COLUMNS
 QUOTE_VALUES = ["bid_price", "bid_size", "ask_price", "ask_size"]
 
 
+def newest_quote() -> Column:
+    """The newest quote of a group: highest ts, then highest seq (NULL lowest).
+
+    Rows equal in ts and seq should be copies; when they are not, the quote values
+    decide (NULL lowest), so the winner never depends on input order.
+    """
+    return F.max(F.struct("ts", "seq", *QUOTE_VALUES))
+
+
 def _as_ts(value) -> Column:
     return value if isinstance(value, Column) else ts_lit(value)
 
@@ -36,16 +45,16 @@ def scan_range(df: DataFrame, start=None, end=None, ts: str = "ts") -> DataFrame
 
 
 def last_quote_per_minute(quotes: DataFrame) -> DataFrame:
-    """The last quote (highest ts, then highest seq; NULL seq lowest) of each market-minute."""
+    """The last quote of each market-minute (see ``newest_quote``)."""
     reduced = (quotes.groupBy("venue", "symbol", minute_start("ts").alias("minute"))
-               .agg(F.max_by(F.struct("ts", "seq", *QUOTE_VALUES), F.struct("ts", "seq")).alias("q")))
+               .agg(newest_quote().alias("q")))
     return reduced.select("minute", "venue", "symbol", "q.ts", "q.seq", *[f"q.{c}" for c in QUOTE_VALUES])
 
 
 def latest_quote(quotes: DataFrame, as_of) -> DataFrame:
     """The newest quote at or before ``as_of`` of every market ever quoted."""
     reduced = (quotes.where(F.col("ts") <= _as_ts(as_of)).groupBy("venue", "symbol")
-               .agg(F.max_by(F.struct("ts", "seq", *QUOTE_VALUES), F.struct("ts", "seq")).alias("q")))
+               .agg(newest_quote().alias("q")))
     return reduced.select("venue", "symbol", "q.ts", "q.seq", *[f"q.{c}" for c in QUOTE_VALUES])
 
 

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) of the feature jobs; tables are views under their names."""
 
+NEWEST_FIRST = ("ts DESC, seq DESC NULLS LAST, bid_price DESC NULLS LAST, bid_size DESC NULLS LAST, "
+                "ask_price DESC NULLS LAST, ask_size DESC NULLS LAST")
+
 DEDUPED_FEATURES_CTE = """
 deduped AS (
   SELECT * FROM features_1m
@@ -36,23 +39,23 @@ q AS (
   SELECT *, ts AS q_ts, to_timestamp((epoch_us(ts) // 60000000) * 60) AS minute FROM {source} WHERE {where}),
 last AS (
   SELECT DISTINCT ON (venue, symbol, minute) * FROM q
-  ORDER BY venue, symbol, minute, ts DESC, seq DESC NULLS LAST)
+  ORDER BY venue, symbol, minute, {NEWEST_FIRST})
 SELECT minute AS ts, venue, symbol, {_metrics(as_of_us)}
 FROM last"""
 
 
 MINUTE_FEATURES_SQL = minute_features_sql()
 
-LAST_QUOTE_PER_MINUTE_SQL = """
+LAST_QUOTE_PER_MINUTE_SQL = f"""
 SELECT DISTINCT ON (venue, symbol, minute) minute, venue, symbol, ts, seq,
   bid_price, bid_size, ask_price, ask_size
 FROM (SELECT *, to_timestamp((epoch_us(ts) // 60000000) * 60) AS minute FROM raw_book_l1)
-ORDER BY venue, symbol, minute, ts DESC, seq DESC NULLS LAST"""
+ORDER BY venue, symbol, minute, {NEWEST_FIRST}"""
 
-LATEST_QUOTE_SQL = """
+LATEST_QUOTE_SQL = f"""
 SELECT DISTINCT ON (venue, symbol) venue, symbol, ts, seq, bid_price, bid_size, ask_price, ask_size
 FROM raw_book_l1 WHERE ts <= TIMESTAMPTZ '2026-03-02 18:00:00+00'
-ORDER BY venue, symbol, ts DESC, seq DESC NULLS LAST"""
+ORDER BY venue, symbol, {NEWEST_FIRST}"""
 
 QUOTE_METRICS_SQL = """
 SELECT seq, ts, venue, symbol,
@@ -75,7 +78,7 @@ SNAPSHOT_FEATURES_SQL = f"""
 WITH latest AS (
   SELECT DISTINCT ON (venue, symbol) *, ts AS q_ts FROM raw_book_l1
   WHERE ts <= TIMESTAMPTZ '2026-03-02 18:00:00+00'
-  ORDER BY venue, symbol, ts DESC, seq DESC NULLS LAST)
+  ORDER BY venue, symbol, {NEWEST_FIRST})
 SELECT TIMESTAMPTZ '2026-03-02 18:00:00+00' AS ts, venue, symbol, {_metrics(_SNAPSHOT_AS_OF_US, snapshot=True)}
 FROM latest WHERE bid_price > 0 AND ask_price > 0"""
 

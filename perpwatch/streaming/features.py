@@ -61,8 +61,7 @@ def _merge_last_quotes(spark: SparkSession, fresh: DataFrame, path: str) -> Data
         stored = restrict_to(spark.read.parquet(path), with_time_partitions(fresh), ["dt", "hr"])
         stored = stored.join(fresh.select("ts", "venue", "symbol"), ["ts", "venue", "symbol"], "left_semi")
         fresh = fresh.unionByName(without_partitions(stored).select(*fresh.columns))
-    reduced = fresh.groupBy("ts", "venue", "symbol").agg(
-        F.max_by(F.struct(*WINNER), F.struct("quote_ts", "seq")).alias("w"))
+    reduced = fresh.groupBy("ts", "venue", "symbol").agg(F.max(F.struct(*WINNER)).alias("w"))
     return reduced.select("ts", "venue", "symbol", *[F.col(f"w.{c}").alias(c) for c in WINNER])
 
 

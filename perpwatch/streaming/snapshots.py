@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perpwatch.operators.features import QUOTE_VALUES, snapshot_features
+from perpwatch.operators.features import newest_quote, snapshot_features
 from perpwatch.streaming.progress import write_batch_partition
 from perpwatch.session import materialize
 
 
 def latest_per_market(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy("venue", "symbol").agg(
-        F.max_by(F.struct("ts", "seq", *QUOTE_VALUES), F.struct("ts", "seq")).alias("q"))
+    return quotes.groupBy("venue", "symbol").agg(newest_quote().alias("q"))
 
 
 def snapshot_batch(out: str):
