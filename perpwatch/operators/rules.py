@@ -217,6 +217,16 @@ def rule_firing_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def cooloff_suppression(breaches: DataFrame, fired: DataFrame) -> DataFrame:
+    """Per rule and market: breaches, firings after cool-off and the suppressed share."""
+    key = ["rule_id", "venue", "symbol"]
+    counts = (breaches.select(*key, F.lit(1).alias("b"), F.lit(0).alias("f"))
+              .unionByName(fired.select(*key, F.lit(0).alias("b"), F.lit(1).alias("f"))))
+    agg = counts.groupBy(*key).agg(F.sum("b").cast("long").alias("breaches"), F.sum("f").cast("long").alias("firings"))
+    return agg.select(*key, "breaches", "firings", (F.col("breaches") - F.col("firings")).alias("suppressed"),
+                      ((F.col("breaches") - F.col("firings")) / F.col("breaches")).alias("suppressed_share"))
+
+
 def evaluation_summary(heads: DataFrame, rules_ok: DataFrame, events: DataFrame, as_of) -> DataFrame:
     """One row: as_of, markets checked, rules loaded and events fired by a pass."""
     labelled = (heads.select(F.lit("m").alias("k"))

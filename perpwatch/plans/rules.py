@@ -52,6 +52,13 @@ def cooloff_filter(spark, tables_dir):
     return RU.cooloff_filter(rule_breaches(spark, tables_dir), SETTINGS.cooloff_minutes)
 
 
+def cooloff_suppression(spark, tables_dir):
+    """How many breaches of each rule and market the cool-off held back, over stored history."""
+    breaches = rule_breaches(spark, tables_dir)
+    fired = RU.cooloff_filter(breaches, SETTINGS.cooloff_minutes)
+    return RU.cooloff_suppression(breaches, fired)
+
+
 def evaluate_pass(spark: SparkSession, features: DataFrame, rules: DataFrame, log_path: str, as_of,
                   prior_events: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """One rule pass at ``as_of``: fired events are appended to the log at ``log_path``.

@@ -34,6 +34,38 @@ SHIPPED_RULES = [
 ]
 
 
+RULE_FILE_SCHEMA = (
+    "defaults struct<lookback_minutes:int,min_rows:int,cooloff_minutes:int>, "
+    "rules array<struct<id:string,metric:string,op:string,threshold:double,desc:string,severity:string,"
+    "actions:array<string>,scope:struct<venue:string,symbol:string>>>"
+)
+
+
+def read_rule_file(spark: SparkSession, path: str) -> tuple[RuleSettings, DataFrame]:
+    """Settings and rule table of a JSON rule file.
+
+    The file is one JSON document ``{"defaults": {...}, "rules": [{"id", "metric", "op",
+    "threshold", "desc", "severity", "actions", "scope": {"venue", "symbol"}}, ...]}``.
+    Missing settings take their defaults; an empty file or an empty list means no rules.
+    """
+    doc = spark.read.schema(RULE_FILE_SCHEMA).option("multiLine", "true").json(path)
+    first = doc.select("defaults").first()
+    base = RuleSettings()
+    d = first["defaults"] if first is not None and first["defaults"] is not None else None
+    settings = RuleSettings(
+        lookback_minutes=(d and d["lookback_minutes"]) or base.lookback_minutes,
+        min_rows=(d and d["min_rows"]) or base.min_rows,
+        cooloff_minutes=(d and d["cooloff_minutes"]) or base.cooloff_minutes,
+    )
+    rules = doc.select(F.explode("rules").alias("r")).select(
+        F.col("r.id").alias("rule_id"), F.col("r.metric").alias("metric"), F.col("r.op").alias("op"),
+        F.col("r.threshold").alias("threshold"), F.col("r.desc").alias("description"),
+        F.col("r.severity").alias("severity"), F.col("r.actions").alias("actions"),
+        F.col("r.scope.venue").alias("scope_venue"), F.col("r.scope.symbol").alias("scope_symbol"),
+    )
+    return settings, rules
+
+
 def shipped_rule(spark: SparkSession, rule_id: str) -> DataFrame:
     """A one-row rule table holding the named shipped rule, unscoped."""
     rows = [r + (None, None) for r in SHIPPED_RULES if r[0] == rule_id]
