@@ -42,10 +42,6 @@ def minute_start(ts: Column | str) -> Column:
     return floor_to(ts, MICROS_PER_MINUTE)
 
 
-def hour_start(ts: Column | str) -> Column:
-    return floor_to(ts, MICROS_PER_HOUR)
-
-
 def ms_between_rounded(later_us: Column, earlier_us: Column) -> Column:
     """Milliseconds from ``earlier`` to ``later``, rounded half up, exactly in integers."""
     shifted = later_us - earlier_us + F.lit(500)
@@ -56,7 +52,3 @@ def ms_between_truncated(later_us: Column, earlier_us: Column) -> Column:
     """Whole milliseconds from ``earlier`` to ``later``, truncated toward zero."""
     diff = later_us - earlier_us
     return F.when(diff >= 0, F.floor(diff / F.lit(1000))).otherwise(-F.floor(-diff / F.lit(1000))).cast("long")
-
-
-def epoch_ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

@@ -16,14 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table's folder read as a file stream, with the table's schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
     """Expose DataFrames under plain view names for SQL and BI users."""
     for name, df in tables.items():
