@@ -1,4 +1,4 @@
-"""Reference SQL by query name, for comparing the jobs with an independent engine."""
+"""Expected-result SQL by query name, for comparing the jobs with an independent engine."""
 
 from perpwatch.plans import features_sql as FS
 from perpwatch.plans import reports_sql as RS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the feature jobs; tables are views under their names."""
+"""Expected results of the feature jobs stated as SQL (DuckDB dialect); tables are views under their names."""
 
 NEWEST_FIRST = ("ts DESC, seq DESC NULLS LAST, bid_price DESC NULLS LAST, bid_size DESC NULLS LAST, "
                 "ask_price DESC NULLS LAST, ask_size DESC NULLS LAST")

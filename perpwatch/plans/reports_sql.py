@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the report jobs; tables are views under their names."""
+"""Expected results of the report jobs stated as SQL (DuckDB dialect); tables are views under their names."""
 
 from perpwatch.plans.features_sql import DEDUPED_FEATURES_CTE, MINUTE_FEATURES_SQL, SUBSCRIBED_MARKETS_CTE
 

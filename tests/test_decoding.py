@@ -1,5 +1,5 @@
 """Frame decoding: the documented message fixtures, and a plain-Python decoder as an
-independent reference over whole landed tables."""
+independent check over whole landed tables."""
 
 import datetime as dt
 import json
@@ -73,7 +73,7 @@ def test_rejects(fixture_frames):
                     (12, None): "bad_json"}
 
 
-# --- plain-Python reference decoder ---------------------------------------------------------
+# --- independent plain-Python decoder -- ---------------------------------------------------------
 
 def _dec(v):
     if v is None:
@@ -109,7 +109,7 @@ def _text(v):
     return str(v)
 
 
-def reference_decode(seq, venue, payload):
+def python_decode(seq, venue, payload):
     """(trades, quotes, rejects) of one frame, decoded with the json module."""
     try:
         obj = json.loads(payload)
@@ -195,11 +195,11 @@ def reference_decode(seq, venue, payload):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_decoding_matches_python_reference(spark, sf):
+def test_decoding_matches_python_decoder(spark, sf):
     frames = spark.read.parquet(f"{tables_dir(sf)}/frames.parquet")
     want_t, want_q, want_r = set(), set(), set()
     for r in frames.select("seq", "venue", "payload").distinct().collect():
-        t, q, j = reference_decode(r.seq, r.venue, r.payload)
+        t, q, j = python_decode(r.seq, r.venue, r.payload)
         want_t |= set(t)
         want_q |= set(q)
         want_r |= set(j)
