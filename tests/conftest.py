@@ -1,7 +1,12 @@
 import os
+import time
 
 import pytest
 
+# Tests build and read naive datetimes as UTC; Spark converts them with the process zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from perpwatch.session import get_session
 
 

@@ -82,3 +82,19 @@ def test_rules_are_broadcast(spark):
     feats = load(spark, "features_1m", FEATURES_1M)
     plan = _plan(RU.rule_breaches(feats, load(spark, "risk_rules", RISK_RULES)))
     assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from perpwatch.oracles import ORACLE_SQL
+    from perpwatch.plans import features, reports
+    from tests.compare import assert_same
+
+    folder = tables_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(reports.ingestion_health(spark, folder), ORACLE_SQL["ingestion_health"], folder)
+        assert_same(features.build_features_1m(spark, folder), ORACLE_SQL["build_features_1m"], folder)
+        assert_same(features.latest_quote(spark, folder), ORACLE_SQL["latest_quote"], folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
