@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perpwatch.operators import features as FE
@@ -15,6 +17,7 @@ from perpwatch.sources.sinks import append_new_events, append_partitioned, witho
 from perpwatch.session import materialize
 
 SETTINGS = RuleSettings()
+log = logging.getLogger(__name__)
 
 
 def _features(spark, tables_dir) -> DataFrame:
@@ -82,7 +85,10 @@ def _seed_log(spark: SparkSession, log: DataFrame) -> str:
 def evaluate_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
     t = Tables(spark, tables_dir)
     log_path = _seed_log(spark, t.risk_events)
-    events, _ = evaluate_pass(spark, t.features_1m, t.risk_rules, log_path, as_of, prior_events=t.risk_events)
+    events, summary = evaluate_pass(spark, t.features_1m, t.risk_rules, log_path, as_of,
+                                    prior_events=t.risk_events)
+    log.info("rule pass at %s: %s markets checked, %s rules, %s events fired", summary["as_of"],
+             summary["markets_checked"], summary["rules_loaded"], summary["events_fired"])
     return events
 
 
