@@ -193,19 +193,29 @@ def head_segments(features: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 
 
 def replay_rules(features: DataFrame, rules: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
-                 tick_seconds: int = 30, deduplicated: bool = False) -> DataFrame:
+                 tick_seconds: int = 30, deduplicated: bool = False, prior_events: DataFrame | None = None,
+                 start=None) -> DataFrame:
     """Every event repeated passes every ``tick_seconds`` would fire over the history.
 
     The predicate is tested once per head segment; only breaching segments are expanded
     into ticks (at most lookback / tick + 1 each). Cool-off then runs on tick times per
-    rule and market, with no prior events.
+    rule and market. To replay a slice of a longer history, give ``start`` (the first
+    tick replayed) and ``prior_events`` (events fired before it), which seed each
+    rule and market's cool-off.
     """
     rows = features if deduplicated else dedupe_features(features)
     segments = head_segments(rows, settings, tick_seconds)
     hits = tested(scope_join(segments, rules_side(rules))).where("breach")
     ticks = (hits.withColumn("tick_us", F.explode(F.sequence("lo_us", "hi_us", F.lit(tick_seconds * MICROS_PER_SECOND))))
              .withColumn("tick", F.timestamp_micros("tick_us")))
-    fired = cooloff(ticks, ["rule_id", "venue", "symbol"], "tick", settings.cooloff_minutes)
+    prior = None
+    if start is not None:
+        ticks = ticks.where(F.col("tick") >= _as_ts(start))
+    if prior_events is not None:
+        prior = prior_events.select("rule_id", "venue", "symbol", F.col("ts").alias("tick"))
+        if start is not None:
+            prior = prior.where(F.col("tick") < _as_ts(start))
+    fired = cooloff(ticks, ["rule_id", "venue", "symbol"], "tick", settings.cooloff_minutes, prior=prior)
     return format_events(fired, F.col("tick"), F.col("ts"))
 
 
