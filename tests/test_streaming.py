@@ -95,3 +95,18 @@ def test_dedupe_is_idempotent(spark):
     once = dedupe_features(feats)
     assert sorted(once.collect()) == sorted(dedupe_features(once).collect())
     assert once.count() == feats.select("ts", "venue", "symbol").distinct().count()
+
+
+def test_snapshot_stream_equals_batch_snapshot(spark):
+    from perpwatch.operators.features import snapshot_features
+    from perpwatch.streaming import snapshots as SS
+    folder = tables_dir("sf0.01")
+    quotes = spark.read.schema(RAW_BOOK_L1).parquet(f"{folder}/raw_book_l1.parquet")
+    landing = fresh_dir(spark, "quotes")
+    land(quotes, landing)
+    root = fresh_dir(spark, "snapshots")
+    SS.start_snapshot_stream(spark.readStream.schema(RAW_BOOK_L1).parquet(landing), root, ONCE).awaitTermination()
+    got = spark.read.parquet(f"{root}/snapshots").drop("batch_id")
+    as_of_us = quotes.agg(F.max(F.unix_micros("ts"))).first()[0]
+    want = snapshot_features(quotes, F.timestamp_micros(F.lit(as_of_us)))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() > 0
