@@ -266,6 +266,17 @@ def rejects_of(records: DataFrame) -> DataFrame:
     return records.where(F.col("record") == "reject").select(*REJECT_COLUMNS)
 
 
+def union_venues(*tables: DataFrame) -> DataFrame:
+    """Per-venue trade or quote tables as one table (UNION ALL by column name).
+
+    Symbols keep each venue's spelling (``btcusdt`` versus ``btc``).
+    """
+    first, *rest = tables
+    for other in rest:
+        first = first.unionByName(other)
+    return first
+
+
 def _venue(frames: DataFrame, venue: str) -> DataFrame:
     return frames.where(F.col("venue") == venue)
 

@@ -214,3 +214,9 @@ def test_decoding_matches_python_decoder(spark, sf):
     assert got_t == want_t
     assert got_q == want_q
     assert got_r == want_r
+
+
+def test_union_of_venues_equals_all_frames(fixture_frames):
+    both = N.union_venues(N.binance_quotes(fixture_frames),
+                          N.hyperliquid_quotes(fixture_frames).select(*N.binance_quotes(fixture_frames).columns))
+    assert sorted(both.collect()) == sorted(N.ingest_quotes(fixture_frames).collect())
