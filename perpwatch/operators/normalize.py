@@ -255,14 +255,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def trades_of(records: DataFrame) -> DataFrame:
+    """Trade rows of decoded records."""
     return records.where(F.col("record") == "trade").select(*TRADE_COLUMNS)
 
 
 def quotes_of(records: DataFrame) -> DataFrame:
+    """Quote rows of decoded records."""
     return records.where(F.col("record") == "quote").select(*QUOTE_COLUMNS)
 
 
 def rejects_of(records: DataFrame) -> DataFrame:
+    """Rejected records with their reason and frame text."""
     return records.where(F.col("record") == "reject").select(*REJECT_COLUMNS)
 
 
@@ -297,18 +300,22 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
 
 
 def binance_trades(frames: DataFrame) -> DataFrame:
+    """Decoded trades of the first venue's frames."""
     return ingest_trades(_venue(frames, BINANCE)).drop("element")
 
 
 def binance_quotes(frames: DataFrame) -> DataFrame:
+    """Decoded book tickers of the first venue's frames."""
     return ingest_quotes(_venue(frames, BINANCE))
 
 
 def hyperliquid_trades(frames: DataFrame) -> DataFrame:
+    """Decoded trade elements of the second venue's frames."""
     return ingest_trades(_venue(frames, HYPERLIQUID))
 
 
 def hyperliquid_quotes(frames: DataFrame) -> DataFrame:
+    """Decoded top-of-book quotes of the second venue's frames."""
     return ingest_quotes(_venue(frames, HYPERLIQUID))
 
 

@@ -25,33 +25,40 @@ def _features(spark, tables_dir) -> DataFrame:
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The event log at ``path`` without its partition columns."""
     return without_partitions(spark.read.parquet(path)).select(*EVENT_COLUMNS)
 
 
 def load_rules(spark, tables_dir):
+    """The rule table validated, with defaults applied and a status per row."""
     return load_rule_table(Tables(spark, tables_dir).risk_rules)
 
 
 def recent_features(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+    """The two newest feature rows per market in the five minutes before ``as_of``."""
     return RU.recent_features(_features(spark, tables_dir), as_of, SETTINGS.lookback_minutes, SETTINGS.min_rows)
 
 
 def head_and_prev(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+    """Each market's newest recent row paired with the row before it."""
     return RU.head_and_prev(recent_features(spark, tables_dir, as_of))
 
 
 def scope_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+    """Every checked market paired with every valid rule whose scope admits it."""
     heads = head_and_prev(spark, tables_dir, as_of).select("venue", "symbol")
     return RU.scope_join(heads, RU.rules_side(Tables(spark, tables_dir).risk_rules)).select(
         "venue", "symbol", "rule_id")
 
 
 def rule_breaches(spark, tables_dir):
+    """Every stored feature row that breaches a valid rule, with the values tested."""
     t = Tables(spark, tables_dir)
     return RU.rule_breaches(t.features_1m, t.risk_rules, SETTINGS)
 
 
 def cooloff_filter(spark, tables_dir):
+    """The stored breaches that fire once the cool-off is applied per rule and market."""
     return RU.cooloff_filter(rule_breaches(spark, tables_dir), SETTINGS.cooloff_minutes)
 
 
@@ -83,6 +90,7 @@ def _seed_log(spark: SparkSession, log: DataFrame) -> str:
 
 
 def evaluate_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+    """One rule pass at ``as_of`` appended to a copy of the event log; returns its events."""
     t = Tables(spark, tables_dir)
     log_path = _seed_log(spark, t.risk_events)
     events, summary = evaluate_pass(spark, t.features_1m, t.risk_rules, log_path, as_of,
@@ -93,6 +101,7 @@ def evaluate_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
 
 
 def evaluation_summary(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+    """Markets checked, rules loaded and events fired by the pass at ``as_of``."""
     t = Tables(spark, tables_dir)
     events = RU.evaluate_rules(t.features_1m, t.risk_rules, as_of, t.risk_events, SETTINGS)
     heads = RU.markets_checked(t.features_1m, as_of, SETTINGS)
@@ -118,6 +127,7 @@ def replay_job(spark: SparkSession, features: DataFrame, rules: DataFrame, event
 
 
 def replay_rules(spark, tables_dir):
+    """Backtest of 30-second rule passes over the stored features, appended to an event table."""
     t = Tables(spark, tables_dir)
     return replay_job(spark, t.features_1m, t.risk_rules, output_path(spark, "replayed_events"))
 
@@ -134,26 +144,32 @@ def _shipped_replay(spark, tables_dir, rule_id: str) -> DataFrame:
 
 
 def wide_spread_events(spark, tables_dir):
+    """Replay of the shipped wide-spread rule (spread above 25 bps) alone."""
     return _shipped_replay(spark, tables_dir, "wide_spread")
 
 
 def thin_bid_liquidity_events(spark, tables_dir):
+    """Replay of the shipped thin-bid rule (bid depth below 5) alone."""
     return _shipped_replay(spark, tables_dir, "thin_bid_liquidity")
 
 
 def thin_ask_liquidity_events(spark, tables_dir):
+    """Replay of the shipped thin-ask rule (ask depth below 5) alone."""
     return _shipped_replay(spark, tables_dir, "thin_ask_liquidity")
 
 
 def orderbook_imbalance_events(spark, tables_dir):
+    """Replay of the shipped imbalance rule (absolute imbalance above 0.7) alone."""
     return _shipped_replay(spark, tables_dir, "orderbook_imbalance")
 
 
 def stale_market_data_events(spark, tables_dir):
+    """Replay of the shipped stale-data rule (freshness above 5000 ms) alone."""
     return _shipped_replay(spark, tables_dir, "stale_market_data")
 
 
 def rule_firing_counts(spark, tables_dir):
+    """How often each rule fired per market in the replayed history, to tune thresholds."""
     t = Tables(spark, tables_dir)
     return RU.rule_firing_counts(RU.replay_rules(t.features_1m, t.risk_rules, SETTINGS))
 
@@ -166,9 +182,11 @@ def dedupe_risk_events(spark, tables_dir):
 
 
 def risk_monitor(spark, tables_dir):
+    """Per market, rule and severity: logged events, the latest time and its value."""
     return R.risk_monitor(R.dedupe_events(Tables(spark, tables_dir).risk_events))
 
 
 def top_alerting_markets(spark, tables_dir):
+    """The ten markets with most logged events, manual test events excluded."""
     return R.top_alerting_markets(R.dedupe_events(Tables(spark, tables_dir).risk_events))
 
