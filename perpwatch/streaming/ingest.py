@@ -3,8 +3,8 @@
 Copies of a landed frame are identical rows (same seq and landing time), so they are
 dropped with streaming deduplication bounded by a watermark on the landing time; the
 dedup state never outgrows the watermark delay. Each micro-batch is decoded once and
-written under its batch id, so a batch re-run after a restart replaces its own
-output instead of adding to it.
+written under its time partitions and batch id, so a batch re-run after a restart
+replaces its own output instead of adding to it, and readers can prune by time.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ def ingest_paths(root: str) -> dict[str, str]:
 def ingest_batch(paths: dict[str, str]):
     def run(batch: DataFrame, batch_id: int) -> None:
         records = materialize(N.decode_records(batch), path=f"{paths['checkpoint']}_stage")
-        write_batch_partition(N.trades_of(records), paths["trades"], batch_id)
-        write_batch_partition(N.quotes_of(records), paths["quotes"], batch_id)
+        write_batch_partition(N.trades_of(records), paths["trades"], batch_id, ts="ts")
+        write_batch_partition(N.quotes_of(records), paths["quotes"], batch_id, ts="ts")
         write_batch_partition(records.where(F.col("record") == "reject")
-                              .select(*N.REJECT_COLUMNS, "received_at"), paths["rejects"], batch_id)
+                              .select(*N.REJECT_COLUMNS, "received_at"), paths["rejects"], batch_id,
+                              ts="received_at")
 
     return run
 

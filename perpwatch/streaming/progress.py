@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpwatch.sources.sinks import exists
+from perpwatch.sources.sinks import PARTITION_COLUMNS, exists, with_time_partitions
 
 
 def carry_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
@@ -26,7 +26,16 @@ def batch_max_us(rows: DataFrame, ts: str = "ts") -> int | None:
     return rows.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes a batch's rows under ``batch_id=<id>``, replacing an earlier run of it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, ts: str | None = None) -> None:
+    """Writes a batch's rows under ``batch_id=<id>``, replacing an earlier run of it.
+
+    With ``ts`` the rows are also partitioned by UTC date and hour first
+    (``dt=/hr=/batch_id=``), so readers can prune by time; a re-run still replaces
+    exactly the partitions of its own batch.
+    """
+    cols = ["batch_id"]
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if ts is not None:
+        out = with_time_partitions(out, ts)
+        cols = [*PARTITION_COLUMNS, "batch_id"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
