@@ -98,3 +98,13 @@ def test_results_do_not_depend_on_session_zone(spark):
         assert_same(features.latest_quote(spark, folder), ORACLE_SQL["latest_quote"], folder)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_features(spark, capsys):
+    from perpwatch.cli import main
+    out = location(spark, "cli")
+    main(["features", "--tables", tables_dir("sf0.001"), "--out", out, "--start", "2026-03-02 06:00:00",
+          "--end", "2026-03-02 07:00:00"])
+    printed = capsys.readouterr().out
+    assert '"feature_rows"' in printed
+    assert read_features(spark, out).where(F.col("ts") < F.lit("2026-03-02 06:00:00").cast("timestamp")).count() == 0
