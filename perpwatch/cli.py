@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     rebuild.add_argument("--as-of", required=True)
     rebuild.add_argument("--lookback", type=int, default=3)
 
-    evaluate = sub.add_parser("evaluate", help="one rule pass, appended to an event log")
+    evaluate = sub.add_parser("evaluate", help="one rule pass with cool-off against an event log, appended to it")
     evaluate.add_argument("--tables", required=True)
     evaluate.add_argument("--log", required=True)
     evaluate.add_argument("--as-of", required=True)
@@ -63,9 +63,8 @@ def main(argv: list[str] | None = None) -> None:
                                   args.lookback).count()
         print(json.dumps({"feature_rows": rows, "table": args.out}))
     elif args.job == "evaluate":
-        prior = read_table(spark, args.tables, "risk_events")
         _, summary = evaluate_pass(spark, read_table(spark, args.tables, "features_1m"),
-                                   read_table(spark, args.tables, "risk_rules"), args.log, args.as_of, prior)
+                                   read_table(spark, args.tables, "risk_rules"), args.log, args.as_of)
         print(json.dumps({k: str(v) for k, v in summary.items()}))
     else:
         events = RU.replay_rules(read_table(spark, args.tables, "features_1m"),

@@ -13,7 +13,7 @@ from perpwatch.plans.common import RULE_PASS_AS_OF, Tables, output_path
 from perpwatch.plans.features import write_features
 from perpwatch.schemas import EVENT_COLUMNS
 from perpwatch.sources.rules import RuleSettings, load_rules as load_rule_table, shipped_rule, valid_rules
-from perpwatch.sources.sinks import append_new_events, append_partitioned, without_partitions
+from perpwatch.sources.sinks import append_new_events, append_partitioned, exists, without_partitions
 from perpwatch.session import materialize
 
 SETTINGS = RuleSettings()
@@ -76,6 +76,8 @@ def evaluate_pass(spark: SparkSession, features: DataFrame, rules: DataFrame, lo
     Cool-off is checked against ``prior_events`` (the log itself when not given). Returns
     the fired events and a summary of markets checked and events fired.
     """
+    if prior_events is None and exists(spark, log_path):
+        prior_events = read_events(spark, log_path)
     events = materialize(RU.evaluate_rules(features, rules, as_of, prior_events, SETTINGS), "pass_events")
     append_new_events(spark, events, log_path)
     heads = RU.markets_checked(features, as_of, SETTINGS)

@@ -108,3 +108,16 @@ def test_command_line_features(spark, capsys):
     printed = capsys.readouterr().out
     assert '"feature_rows"' in printed
     assert read_features(spark, out).where(F.col("ts") < F.lit("2026-03-02 06:00:00").cast("timestamp")).count() == 0
+
+
+def test_rule_pass_cooloff_against_its_own_log(spark):
+    from perpwatch.plans.rules import evaluate_pass
+    feats = load(spark, "features_1m", FEATURES_1M, "sf0.1")
+    rules = load(spark, "risk_rules", RISK_RULES, "sf0.1")
+    log = location(spark, "log")
+    first, _ = evaluate_pass(spark, feats, rules, log, "2026-03-02 12:00:30")
+    assert first.count() > 0
+    again, summary = evaluate_pass(spark, feats, rules, log, "2026-03-02 12:01:30")
+    fired_first = {(r.rule_id, r.venue, r.symbol) for r in first.collect()}
+    assert not fired_first & {(r.rule_id, r.venue, r.symbol) for r in again.collect()}
+    assert summary["events_fired"] == again.count()
