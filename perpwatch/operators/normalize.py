@@ -245,13 +245,10 @@ def decode_records(frames: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One record per (record, seq, element): copies of a frame share its seq.
 
-    The shuffle is a range partitioning on seq, which also places copies together;
-    seq follows landing order, so each task then holds a contiguous stretch of time
-    and writes few time partitions.
+    A grouped dedup with a map-side partial step, so however many copies of one frame
+    landed, each input split sends at most one of them through the shuffle.
     """
-    if records.isStreaming:
-        return records.dropDuplicates(["record", "seq", "element"])
-    return records.repartitionByRange("seq").dropDuplicates(["record", "seq", "element"])
+    return records.dropDuplicates(["record", "seq", "element"])
 
 
 def trades_of(records: DataFrame) -> DataFrame:

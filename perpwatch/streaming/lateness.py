@@ -25,20 +25,22 @@ def with_prior_max(rows: DataFrame, carry_us: int | None, seq: str = "seq", ts:
     """Adds ``_prior_us``: the highest ``ts`` (epoch micros) among rows of lower ``seq``.
 
     ``carry_us`` is the highest time of earlier batches. A NULL seq ranks lowest.
+    The scan runs over one row per seq (a partial aggregate), so copies of one seq,
+    however many, never pile up in one window partition; the result joins back by seq.
     """
     s = F.coalesce(F.col(seq), F.lit(LOWEST_SEQ))
-    keyed = rows.withColumn("_s", s).withColumn("_b", F.floor(F.col("_s") / F.lit(block)).cast("long")) \
-        .withColumn("_tu", micros(ts))
-    blocks = keyed.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
+    keyed = rows.withColumn("_s", s)
+    per_seq = (keyed.groupBy("_s").agg(F.max(micros(ts)).alias("_tu"))
+               .withColumn("_b", F.floor(F.col("_s") / F.lit(block)).cast("long")))
+    blocks = per_seq.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select("_b", F.max("_bmax").over(before).alias("_before"))
-    n_blocks = prefix.count()
-    prefix = F.broadcast(prefix) if n_blocks <= MAX_BROADCAST_BLOCKS else prefix
-    inside = Window.partitionBy("_b").orderBy("_s").rangeBetween(Window.unboundedPreceding, -1)
-    scanned = keyed.withColumn("_inside", F.max("_tu").over(inside)).join(prefix, "_b")
+    prefix = F.broadcast(prefix) if prefix.count() <= MAX_BROADCAST_BLOCKS else prefix
+    inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.lit(carry_us).cast("long") if carry_us is not None else F.lit(None).cast("long")
-    return scanned.withColumn("_prior_us", F.greatest(carry, F.col("_before"), F.col("_inside"))) \
-        .drop("_s", "_b", "_inside", "_before")
+    scanned = (per_seq.withColumn("_inside", F.max("_tu").over(inside)).join(prefix, "_b")
+               .select("_s", F.greatest(carry, F.col("_before"), F.col("_inside")).alias("_prior_us")))
+    return keyed.join(scanned, "_s").drop("_s")
 
 
 def is_late(bucket_end_us: Column, lateness_us: int) -> Column:
