@@ -121,7 +121,7 @@ SELECT q.* FROM raw_book_l1 q WHERE EXISTS (
 ON_TIME_QUOTES_CTE = """
 on_time AS (
   SELECT * FROM (
-    SELECT *, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+    SELECT *, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775807)
                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
     FROM raw_book_l1)
   WHERE prior_us IS NULL OR (epoch_us(ts) // 60000000) * 60000000 + 60000000 + 180000000 > prior_us)"""
@@ -130,10 +130,10 @@ STREAMED_FEATURES_SQL = minute_features_sql(source="on_time", ctes=ON_TIME_QUOTE
 
 HOURLY_ON_TIME_COUNTS_SQL = """
 WITH marked AS (
-  SELECT 'trades' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+  SELECT 'trades' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775807)
          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us FROM raw_trades
   UNION ALL
-  SELECT 'quotes' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775808)
+  SELECT 'quotes' AS feed, venue, ts, max(epoch_us(ts)) OVER (ORDER BY coalesce(seq, -9223372036854775807)
          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us FROM raw_book_l1),
 on_time AS (
   SELECT * FROM marked
