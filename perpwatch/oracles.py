@@ -1,10 +1,14 @@
 """Expected-result SQL by query name, for comparing the jobs with an independent engine."""
 
 from perpwatch.plans import features_sql as FS
+from perpwatch.plans import ingest_sql as IS
 from perpwatch.plans import reports_sql as RS
 from perpwatch.plans import rules_sql as US
 
 ORACLE_SQL = {
+    "route_frames": IS.FRAME_KINDS_SQL,
+    "binance_trades": IS.FIRST_VENUE_TRADES_SQL,
+    "binance_quotes": IS.FIRST_VENUE_QUOTES_SQL,
     "build_features_1m": FS.MINUTE_FEATURES_SQL,
     "last_quote_per_minute": FS.LAST_QUOTE_PER_MINUTE_SQL,
     "latest_quote": FS.LATEST_QUOTE_SQL,
