@@ -9,6 +9,11 @@ ORACLE_SQL = {
     "route_frames": IS.FRAME_KINDS_SQL,
     "binance_trades": IS.FIRST_VENUE_TRADES_SQL,
     "binance_quotes": IS.FIRST_VENUE_QUOTES_SQL,
+    "hyperliquid_trades": IS.SECOND_VENUE_TRADES_SQL,
+    "hyperliquid_book_top": IS.BOOK_TOPS_SQL,
+    "hyperliquid_quotes": IS.SECOND_VENUE_QUOTES_SQL,
+    "ingest_trades": IS.ALL_TRADES_SQL,
+    "ingest_quotes": IS.ALL_QUOTES_SQL,
     "build_features_1m": FS.MINUTE_FEATURES_SQL,
     "last_quote_per_minute": FS.LAST_QUOTE_PER_MINUTE_SQL,
     "latest_quote": FS.LATEST_QUOTE_SQL,

@@ -52,3 +52,78 @@ SELECT seq, to_timestamp(0) + to_milliseconds({_time('E')}) AS ts, venue, lower(
   TRY_CAST({_text('a')} AS DECIMAL(28,10)) AS ask_price, TRY_CAST({_text('A')} AS DECIMAL(28,10)) AS ask_size
 FROM ({_kind_frames('quote')})
 WHERE coalesce({_text('s')}, '') <> '' AND {_time('E')} IS NOT NULL AND NOT ({_bad('b', 'B', 'a', 'A')})"""
+
+
+def _second_venue(kind: str) -> str:
+    return (f"SELECT * FROM (SELECT DISTINCT seq, venue, j FROM ({_VALID}) WHERE venue = 'hyperliquid_perps') "
+            f"WHERE seq IN (SELECT seq FROM ({FRAME_KINDS_SQL}) WHERE kind = '{kind}')")
+
+
+def _el(key: str) -> str:
+    return f"json_extract_string(el, '$.{key}')"
+
+
+SECOND_VENUE_TRADES_SQL = f"""
+WITH e AS (
+  SELECT seq, venue, unnest(CAST(json_extract(j, '$.data') AS JSON[])) AS el,
+         unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS i
+  FROM ({_second_venue('trade')})),
+usable AS (
+  SELECT * FROM e
+  WHERE coalesce({_el('coin')}, '') <> '' AND coalesce({_el('px')}, '') <> '' AND coalesce({_el('sz')}, '') <> ''
+    AND coalesce({_el('side')}, '') <> '')
+SELECT seq, CAST(i AS INTEGER) AS element, to_timestamp(0) + to_milliseconds(TRY_CAST({_el('time')} AS BIGINT)) AS ts,
+  venue, lower({_el('coin')}) AS symbol, TRY_CAST({_el('px')} AS DECIMAL(28,10)) AS price,
+  TRY_CAST({_el('sz')} AS DECIMAL(28,10)) AS size, lower({_el('side')}) AS side
+FROM usable
+WHERE TRY_CAST({_el('time')} AS BIGINT) IS NOT NULL AND TRY_CAST({_el('px')} AS DECIMAL(28,10)) IS NOT NULL
+  AND TRY_CAST({_el('sz')} AS DECIMAL(28,10)) IS NOT NULL"""
+
+
+def _side(index: int, order: str) -> str:
+    return f"""
+  SELECT DISTINCT ON (seq) seq, px, sz FROM (
+    SELECT seq, TRY_CAST(json_extract_string(l, '$.px') AS DECIMAL(38,18)) AS px,
+           TRY_CAST(json_extract_string(l, '$.sz') AS DECIMAL(38,18)) AS sz, i
+    FROM (SELECT seq, unnest(CAST(json_extract(levels, '$[{index}]') AS JSON[])) AS l,
+                 unnest(range(CAST(json_array_length(levels, '$[{index}]') AS BIGINT))) AS i FROM two_sided))
+  WHERE px IS NOT NULL AND sz IS NOT NULL
+  ORDER BY seq, px {order}, i"""
+
+
+BOOK_TOP_CTES = f"""
+books AS ({_second_venue('quote')}),
+two_sided AS (
+  SELECT seq, json_extract(j, '$.data.levels') AS levels FROM books
+  WHERE json_type(j, '$.data.levels') = 'ARRAY' AND json_array_length(j, '$.data.levels') = 2
+    AND json_type(j, '$.data.levels[0]') = 'ARRAY' AND json_type(j, '$.data.levels[1]') = 'ARRAY'),
+bids AS ({_side(0, 'DESC')}),
+asks AS ({_side(1, 'ASC')}),
+top AS (
+  SELECT b.seq, CAST(b.px AS DECIMAL(28,10)) AS bid_price, CAST(b.sz AS DECIMAL(28,10)) AS bid_size,
+         CAST(a.px AS DECIMAL(28,10)) AS ask_price, CAST(a.sz AS DECIMAL(28,10)) AS ask_size
+  FROM bids b JOIN asks a USING (seq))"""
+
+BOOK_TOPS_SQL = f"""
+WITH {BOOK_TOP_CTES}
+SELECT books.seq, top.bid_price, top.bid_size, top.ask_price, top.ask_size
+FROM books LEFT JOIN top USING (seq)"""
+
+SECOND_VENUE_QUOTES_SQL = f"""
+WITH {BOOK_TOP_CTES}
+SELECT books.seq, to_timestamp(0) + to_milliseconds(TRY_CAST(json_extract_string(j, '$.data.time') AS BIGINT)) AS ts,
+  venue, lower(json_extract_string(j, '$.data.coin')) AS symbol,
+  top.bid_price, top.bid_size, top.ask_price, top.ask_size
+FROM books JOIN top USING (seq)
+WHERE coalesce(json_extract_string(j, '$.data.coin'), '') <> ''
+  AND coalesce(TRY_CAST(json_extract_string(j, '$.data.time') AS BIGINT), 0) <> 0"""
+
+ALL_TRADES_SQL = f"""
+SELECT seq, CAST(0 AS INTEGER) AS element, ts, venue, symbol, price, size, side FROM ({FIRST_VENUE_TRADES_SQL})
+UNION ALL
+SELECT * FROM ({SECOND_VENUE_TRADES_SQL})"""
+
+ALL_QUOTES_SQL = f"""
+SELECT * FROM ({FIRST_VENUE_QUOTES_SQL})
+UNION ALL
+SELECT * FROM ({SECOND_VENUE_QUOTES_SQL})"""
