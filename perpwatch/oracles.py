@@ -14,6 +14,8 @@ ORACLE_SQL = {
     "hyperliquid_quotes": IS.SECOND_VENUE_QUOTES_SQL,
     "ingest_trades": IS.ALL_TRADES_SQL,
     "ingest_quotes": IS.ALL_QUOTES_SQL,
+    "rejected_frames": IS.REJECTED_RECORDS_SQL,
+    "reject_summary": IS.HOURLY_REJECTS_SQL,
     "build_features_1m": FS.MINUTE_FEATURES_SQL,
     "last_quote_per_minute": FS.LAST_QUOTE_PER_MINUTE_SQL,
     "latest_quote": FS.LATEST_QUOTE_SQL,

@@ -127,3 +127,48 @@ ALL_QUOTES_SQL = f"""
 SELECT * FROM ({FIRST_VENUE_QUOTES_SQL})
 UNION ALL
 SELECT * FROM ({SECOND_VENUE_QUOTES_SQL})"""
+
+_FRAME_REASON = f"""
+CASE
+  WHEN kind = 'bad_json' THEN 'bad_json'
+  WHEN venue = 'binance_perps' AND kind = 'trade' THEN CASE
+    WHEN coalesce({_text('s')}, '') = '' THEN 'no_symbol'
+    WHEN coalesce({_time('T')}, {_time('E')}) IS NULL THEN 'no_time'
+    WHEN {_bad('p', 'q')} THEN 'bad_number' END
+  WHEN venue = 'binance_perps' AND kind = 'quote' THEN CASE
+    WHEN coalesce({_text('s')}, '') = '' THEN 'no_symbol'
+    WHEN {_time('E')} IS NULL THEN 'no_time'
+    WHEN {_bad('b', 'B', 'a', 'A')} THEN 'bad_number' END
+  WHEN venue = 'hyperliquid_perps' AND kind = 'quote' THEN CASE
+    WHEN coalesce({_text('coin')}, '') = '' THEN 'no_symbol'
+    WHEN coalesce({_time('time')}, 0) = 0 THEN 'no_time' END
+END"""
+
+REJECTED_RECORDS_SQL = f"""
+WITH base AS (
+  SELECT f.seq, f.venue, f.payload, f.j, k.kind
+  FROM (SELECT DISTINCT seq, venue, payload, j FROM ({_VALID})) f JOIN ({FRAME_KINDS_SQL}) k USING (seq, venue)),
+frame_level AS (
+  SELECT seq, CAST(NULL AS INTEGER) AS element, venue, {_FRAME_REASON} AS reason, payload FROM base),
+e AS (
+  SELECT seq, venue, payload, unnest(CAST(json_extract(j, '$.data') AS JSON[])) AS el,
+         unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS i
+  FROM base WHERE venue = 'hyperliquid_perps' AND kind = 'trade'),
+element_level AS (
+  SELECT seq, CAST(i AS INTEGER) AS element, venue,
+    CASE WHEN TRY_CAST({_el('time')} AS BIGINT) IS NULL THEN 'no_time'
+         WHEN TRY_CAST({_el('px')} AS DECIMAL(28,10)) IS NULL OR TRY_CAST({_el('sz')} AS DECIMAL(28,10)) IS NULL
+           THEN 'bad_number' END AS reason, payload
+  FROM e
+  WHERE coalesce({_el('coin')}, '') <> '' AND coalesce({_el('px')}, '') <> '' AND coalesce({_el('sz')}, '') <> ''
+    AND coalesce({_el('side')}, '') <> '')
+SELECT * FROM frame_level WHERE reason IS NOT NULL
+UNION ALL
+SELECT * FROM element_level WHERE reason IS NOT NULL"""
+
+HOURLY_REJECTS_SQL = f"""
+WITH r AS ({REJECTED_RECORDS_SQL}),
+landed AS (SELECT DISTINCT seq, received_at FROM frames)
+SELECT venue, reason, to_timestamp((epoch_us(received_at) // 3600000000) * 3600) AS bucket_start,
+  count(*) AS rejects, count(DISTINCT seq) AS frames
+FROM r JOIN landed USING (seq) GROUP BY ALL"""
