@@ -142,3 +142,8 @@ SELECT venue, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS bucket_start,
   CAST(count(*) FILTER (WHERE feed = 'trades') AS BIGINT) AS trades,
   CAST(count(*) FILTER (WHERE feed = 'quotes') AS BIGINT) AS quotes
 FROM on_time GROUP BY ALL"""
+
+
+def decoded_minute_features_sql(quotes_sql: str) -> str:
+    """Minute features over the quotes a SQL statement decodes from the landed frames."""
+    return minute_features_sql(source=f"({quotes_sql})")

@@ -172,3 +172,14 @@ landed AS (SELECT DISTINCT seq, received_at FROM frames)
 SELECT venue, reason, to_timestamp((epoch_us(received_at) // 3600000000) * 3600) AS bucket_start,
   count(*) AS rejects, count(DISTINCT seq) AS frames
 FROM r JOIN landed USING (seq) GROUP BY ALL"""
+
+HOURLY_LANDING_LAG_SQL = f"""
+WITH q AS ({ALL_QUOTES_SQL}),
+landed AS (SELECT DISTINCT seq, received_at FROM frames),
+l AS (
+  SELECT q.venue, landed.received_at,
+         CAST(trunc((epoch_us(landed.received_at) - epoch_us(q.ts)) / 1000) AS BIGINT) AS lag_ms
+  FROM q JOIN landed USING (seq))
+SELECT venue, to_timestamp((epoch_us(received_at) // 3600000000) * 3600) AS bucket_start, count(*) AS quotes,
+  avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms, count(*) FILTER (WHERE lag_ms > 60000) AS late_quotes
+FROM l GROUP BY ALL"""
