@@ -49,6 +49,16 @@ ORACLE_SQL = {
     "scope_rules": US.SCOPED_PAIRS_SQL,
     "rule_breaches": US.BREACHING_ROWS_SQL,
     "evaluate_rules": US.PASS_EVENTS_SQL,
+    "cooloff_filter": US.COOLED_BREACHES_SQL,
+    "replay_rules": US.REPLAYED_EVENTS_SQL,
+    "replay_from_quotes": US.QUOTE_REPLAY_SQL,
+    "rule_firing_counts": US.FIRINGS_PER_RULE_SQL,
+    "cooloff_suppression": US.SUPPRESSION_SQL,
+    "wide_spread_events": US.shipped_rule_replay_sql("wide_spread"),
+    "thin_bid_liquidity_events": US.shipped_rule_replay_sql("thin_bid_liquidity"),
+    "thin_ask_liquidity_events": US.shipped_rule_replay_sql("thin_ask_liquidity"),
+    "orderbook_imbalance_events": US.shipped_rule_replay_sql("orderbook_imbalance"),
+    "stale_market_data_events": US.shipped_rule_replay_sql("stale_market_data"),
     "evaluation_summary": US.PASS_SUMMARY_SQL,
     "append_risk_events": US.LOG_AFTER_APPEND_SQL,
     "dedupe_risk_events": US.DISTINCT_EVENTS_SQL,

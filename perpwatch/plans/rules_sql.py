@@ -1,6 +1,7 @@
 """Expected results of the rule jobs stated as SQL (DuckDB dialect); tables are views under their names."""
 
-from perpwatch.plans.features_sql import DEDUPED_FEATURES_CTE
+from perpwatch.plans.features_sql import DEDUPED_FEATURES_CTE, MINUTE_FEATURES_SQL
+from perpwatch.sources.rules import SHIPPED_RULES
 
 _AS_OF = "TIMESTAMPTZ '2026-03-02 12:00:30+00'"
 
@@ -117,3 +118,83 @@ m AS (SELECT venue, symbol, count(*) AS events, count(*) FILTER (WHERE severity
 SELECT CAST(row_number() OVER (ORDER BY events DESC, venue, symbol) AS INTEGER) AS rank, venue, symbol, events,
   critical, last_ts
 FROM m ORDER BY events DESC, venue, symbol LIMIT 10"""
+
+
+def _cooloff_sql(breaches_sql: str, time_col: str, columns: str) -> str:
+    """Rows of ``breaches_sql`` that fire after a 3-minute cool-off per rule and market,
+    as a recursive fold over each key's breaches in time order."""
+    return f"""
+WITH RECURSIVE o AS (
+  SELECT *, row_number() OVER (PARTITION BY rule_id, venue, symbol ORDER BY {time_col}) AS rn
+  FROM ({breaches_sql})),
+r AS (
+  SELECT rule_id, venue, symbol, rn, {time_col} AS last_fire, true AS fired FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.rule_id, o.venue, o.symbol, o.rn,
+    CASE WHEN o.{time_col} >= r.last_fire + INTERVAL 3 MINUTE THEN o.{time_col} ELSE r.last_fire END,
+    o.{time_col} >= r.last_fire + INTERVAL 3 MINUTE
+  FROM r JOIN o ON o.rule_id = r.rule_id AND o.venue = r.venue AND o.symbol = r.symbol AND o.rn = r.rn + 1)
+SELECT {columns} FROM o JOIN r USING (rule_id, venue, symbol, rn) WHERE r.fired"""
+
+
+COOLED_BREACHES_SQL = _cooloff_sql(
+    BREACHING_ROWS_SQL, "ts", "ts, venue, symbol, rule_id, metric, op, value, prev_value, threshold")
+
+
+def _replay_sql(rules_cte: str, features_cte: str = DEDUPED_FEATURES_CTE) -> str:
+    """Every tick t (a multiple of 30 s) at which a row of minute m is visible
+    (m + 1 min <= t <= m + 5 min); head = newest visible row, prev = next newest."""
+    ticks = f"""
+WITH {features_cte}, {rules_cte},
+visible AS (
+  SELECT d.*, to_timestamp(t) AS tick
+  FROM deduped d, generate_series(CAST(epoch(d.ts) AS BIGINT) + 60, CAST(epoch(d.ts) AS BIGINT) + 300, 30) AS g(t)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY venue, symbol, tick ORDER BY ts DESC) AS k FROM visible),
+m AS (
+  SELECT h.*, p.spread_bps AS prev_spread_bps, p.depth_10bps_bid AS prev_depth_10bps_bid,
+    p.depth_10bps_ask AS prev_depth_10bps_ask, p.imbalance AS prev_imbalance, p.freshness_ms AS prev_freshness_ms
+  FROM ranked h LEFT JOIN ranked p ON p.venue = h.venue AND p.symbol = h.symbol AND p.tick = h.tick AND p.k = 2
+  WHERE h.k = 1),
+t AS (
+  SELECT m.tick, m.venue, m.symbol, m.ts AS feature_ts, r.rule_id, r.severity, r.metric, r.op, r.description,
+    r.actions, r.threshold, {_pick()} AS value, {_pick('prev_')} AS prev_value
+  FROM m JOIN ok_rules r ON {_SCOPE})
+SELECT * FROM t WHERE value IS NOT NULL AND {_BREACH}"""
+    columns = (f"tick AS ts, venue, symbol, rule_id, severity, metric, value, threshold, {_MESSAGE} AS message, "
+               f"{_ACTIONS} AS actions, feature_ts")
+    return _cooloff_sql(ticks, "tick", columns)
+
+
+REPLAYED_EVENTS_SQL = _replay_sql(_OK_RULES_CTE)
+
+
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    if isinstance(value, list):
+        return "[" + ", ".join(_literal(v) for v in value) + "]::VARCHAR[]"
+    return f"CAST({float(value)!r} AS DOUBLE)"
+
+
+def shipped_rule_replay_sql(rule_id: str) -> str:
+    """Replay of one shipped rule on its own, every market in scope."""
+    rule = next(r for r in SHIPPED_RULES if r[0] == rule_id)
+    names = ["rule_id", "metric", "op", "threshold", "description", "severity", "actions"]
+    row = ", ".join(f"{_literal(v)} AS {n}" for n, v in zip(names, rule))
+    cte = f"ok_rules AS (SELECT {row}, CAST(NULL AS VARCHAR) AS scope_venue, CAST(NULL AS VARCHAR) AS scope_symbol)"
+    return _replay_sql(cte)
+
+
+FIRINGS_PER_RULE_SQL = f"""
+SELECT rule_id, venue, symbol, count(*) AS firings, min(ts) AS first_ts, max(ts) AS last_ts,
+  count(DISTINCT feature_ts) AS breach_minutes
+FROM ({REPLAYED_EVENTS_SQL}) GROUP BY ALL"""
+
+QUOTE_REPLAY_SQL = _replay_sql(_OK_RULES_CTE, f"deduped AS ({MINUTE_FEATURES_SQL})")
+
+SUPPRESSION_SQL = f"""
+WITH b AS (SELECT rule_id, venue, symbol, count(*) AS breaches FROM ({BREACHING_ROWS_SQL}) GROUP BY ALL),
+f AS (SELECT rule_id, venue, symbol, count(*) AS firings FROM ({COOLED_BREACHES_SQL}) GROUP BY ALL)
+SELECT rule_id, venue, symbol, breaches, firings, breaches - firings AS suppressed,
+  (breaches - firings) / breaches AS suppressed_share
+FROM b JOIN f USING (rule_id, venue, symbol)"""
