@@ -183,3 +183,13 @@ l AS (
 SELECT venue, to_timestamp((epoch_us(received_at) // 3600000000) * 3600) AS bucket_start, count(*) AS quotes,
   avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms, count(*) FILTER (WHERE lag_ms > 60000) AS late_quotes
 FROM l GROUP BY ALL"""
+
+STREAMED_RECORDS_SQL = f"""
+SELECT 'trade' AS kind, seq, element, ts, venue, symbol, price, size, side,
+  CAST(NULL AS DECIMAL(28,10)) AS bid_price, CAST(NULL AS DECIMAL(28,10)) AS bid_size,
+  CAST(NULL AS DECIMAL(28,10)) AS ask_price, CAST(NULL AS DECIMAL(28,10)) AS ask_size
+FROM ({ALL_TRADES_SQL})
+UNION ALL
+SELECT 'quote' AS kind, seq, CAST(NULL AS INTEGER) AS element, ts, venue, symbol, CAST(NULL AS DECIMAL(28,10)) AS price,
+  CAST(NULL AS DECIMAL(28,10)) AS size, CAST(NULL AS VARCHAR) AS side, bid_price, bid_size, ask_price, ask_size
+FROM ({ALL_QUOTES_SQL})"""

@@ -120,19 +120,19 @@ SELECT CAST(row_number() OVER (ORDER BY events DESC, venue, symbol) AS INTEGER)
 FROM m ORDER BY events DESC, venue, symbol LIMIT 10"""
 
 
-def _cooloff_sql(breaches_sql: str, time_col: str, columns: str) -> str:
+def _cooloff_sql(breaches_sql: str, time_col: str, columns: str, order_col: str | None = None) -> str:
     """Rows of ``breaches_sql`` that fire after a 3-minute cool-off per rule and market,
-    as a recursive fold over each key's breaches in time order."""
+    as a recursive fold over each key's breaches in time order (or ``order_col`` order)."""
     return f"""
 WITH RECURSIVE o AS (
-  SELECT *, row_number() OVER (PARTITION BY rule_id, venue, symbol ORDER BY {time_col}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY rule_id, venue, symbol ORDER BY {order_col or time_col}) AS rn
   FROM ({breaches_sql})),
 r AS (
   SELECT rule_id, venue, symbol, rn, {time_col} AS last_fire, true AS fired FROM o WHERE rn = 1
   UNION ALL
   SELECT o.rule_id, o.venue, o.symbol, o.rn,
     CASE WHEN o.{time_col} >= r.last_fire + INTERVAL 3 MINUTE THEN o.{time_col} ELSE r.last_fire END,
-    o.{time_col} >= r.last_fire + INTERVAL 3 MINUTE
+    coalesce(o.{time_col} >= r.last_fire + INTERVAL 3 MINUTE, false)
   FROM r JOIN o ON o.rule_id = r.rule_id AND o.venue = r.venue AND o.symbol = r.symbol AND o.rn = r.rn + 1)
 SELECT {columns} FROM o JOIN r USING (rule_id, venue, symbol, rn) WHERE r.fired"""
 
@@ -198,3 +198,20 @@ f AS (SELECT rule_id, venue, symbol, count(*) AS firings FROM ({COOLED_BREACHES_
 SELECT rule_id, venue, symbol, breaches, firings, breaches - firings AS suppressed,
   (breaches - firings) / breaches AS suppressed_share
 FROM b JOIN f USING (rule_id, venue, symbol)"""
+
+
+def _shipped_rules_cte() -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {_literal(r[0])} AS rule_id, {_literal(r[1])} AS metric, {_literal(r[2])} AS op, "
+        f"{_literal(r[3])} AS threshold" for r in SHIPPED_RULES)
+    return f"shipped AS ({rows})"
+
+
+ARRIVAL_ORDER_FIRINGS_SQL = _cooloff_sql(f"""
+WITH {_shipped_rules_cte()},
+t AS (
+  SELECT m.id, m.ts, m.venue, m.symbol, r.rule_id, r.op, r.threshold, {_pick()} AS value,
+    CAST(NULL AS DOUBLE) AS prev_value
+  FROM features_1m m, shipped r)
+SELECT id, ts, venue, symbol, rule_id, value FROM t WHERE value IS NOT NULL AND {_BREACH}""",
+    "ts", "id, ts, venue, symbol, rule_id, value", order_col="id")
