@@ -73,4 +73,4 @@ def materialize(df, name: str = "stage", path: str | None = None):
     spark = df.sparkSession
     target = path or new_location(spark, name)
     df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
