@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpwatch.llm import decontaminate, exact_dedup, mixing, pii, simhash, token_counts
-from perpwatch.llm.text import read_documents
+from perpwatch.llm import decontaminate, exact_dedup, mixing, pii, quality, simhash, token_counts, toxicity
+from perpwatch.llm.text import id_fold, read_documents
 
 TOKEN_LIMIT = 4096
+LIKELY = 0.3
+
+
+def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+
+
+def with_decision(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +56,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain passages of benchmark items."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return decontaminate.find_leaks(read_documents(spark, tables_dir), benchmark)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    held_out = id_fold("doc_id", 5) == 0
+    return with_decision(quality.score_quality(
+        read_documents(spark, tables_dir), read_labels(spark, tables_dir), "quality", ~held_out), held_out)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    held_out = id_fold("doc_id", 4) == 2
+    return with_decision(toxicity.score_toxicity(
+        read_documents(spark, tables_dir), read_labels(spark, tables_dir), "toxic", ~held_out), held_out)

@@ -21,7 +21,7 @@ from perpwatch.llm.text import whole_text
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in the vocabulary
 CHUNK = 1 << 16
-MOST_KEPT = 150_000
+MOST_KEPT = 400_000
 
 
 def read_scores(model: bytes) -> dict[str, float]:
@@ -43,44 +43,70 @@ class PieceCounter:
         self.scores = scores
         self.starts = {p[:n] for p in scores for n in range(1, len(p) + 1)}
         self.merging = {c for p in scores if len(p) > 1 for c in p}
+        self.parts: dict[str, tuple[str, str]] = {}
         self.clear()
 
     def clear(self) -> None:
         # A state lists (piece begun, piece before it, pieces since): all ways on from here.
-        self.states: list[tuple] = [(("", None, 0),)]
-        self.numbers = {self.states[0]: 0}
+        start = (("", None, 0),)
+        self.states: list[tuple] = [start]
+        self.numbers = {start: 0}
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
+        self.ways: dict[tuple, tuple] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, int] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Tokenizes a short text by the definition: best score first, then leftmost."""
-        pieces = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in self.scores]
-            if not pairs:
-                return pieces
-            i = min(pairs)[1]
-            pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+    def last_merge(self, piece: str) -> tuple[str, str]:
+        """The two parts that were merged last when the piece is tokenized alone: best score first, then leftmost."""
+        if piece not in self.parts:
+            pieces = list(piece)
+            while len(pieces) > 2:
+                i = min((-self.scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in self.scores)[1]
+                pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+            self.parts[piece] = pieces[0], pieces[1]
+        return self.parts[piece]
 
     def stays_apart(self, left: str, right: str) -> bool:
-        if (left, right) not in self.apart:
-            self.apart[left, right] = self.merge(left + right) == [left, right]
-        return self.apart[left, right]
+        """Whether two pieces side by side remain two.
+
+        Takes back the merges inside them, latest first. Each time, the parts that then met at the
+        border must not have had a merge that came before the one taken back.
+        """
+        score = self.scores.get
+        if left + right in self.scores:
+            return False
+        while len(left) > 1 or len(right) > 1:
+            latest_left = score(left) if len(left) > 1 else 1.0
+            latest_right = score(right) if len(right) > 1 else 1.0
+            if latest_left < latest_right:
+                left, limit, tie = self.last_merge(left)[1], latest_left, False
+            else:
+                right, limit, tie = self.last_merge(right)[0], latest_right, True
+            border = score(left + right)
+            if border is not None and (border > limit or tie and border == limit):
+                return False
+        return True
 
     def compile(self, state: int, char: str) -> tuple[int, int]:
         """The transition of a state by a character: next state, change in the number of pieces."""
         grown = [(begun + char, before, since) for begun, before, since in self.states[state]]
-        last, change = next(
-            (piece, since + (1 if piece in self.scores else len(piece.encode("utf-8", "surrogatepass"))))
-            for piece, before, since in grown
-            if (piece in self.scores or len(piece) == 1) and (before is None or self.stays_apart(before, piece)))
-        after = (*((p, b, n - change) for p, b, n in grown if p in self.starts), ("", last, 0))
-        if after not in self.numbers:
-            self.numbers[after] = len(self.states)
+        for last, before, since in grown:
+            if last in self.scores or len(last) == 1:
+                fits = before is None or self.apart.get((before, last))
+                if fits is None:
+                    fits = self.apart[before, last] = self.stays_apart(before, last)
+                if fits:
+                    break
+        change = since + (1 if last in self.scores else len(last.encode("utf-8", "surrogatepass")))
+        after = [(p, b, n - change) for p, b, n in grown if p in self.starts]
+        after.append(("", last, 0))
+        after = tuple([self.ways.setdefault(way, way) for way in after])
+        number = self.numbers.get(after)
+        if number is None:
+            number = self.numbers[after] = len(self.states)
             self.states.append(after)
             self.moves.append({})
-        move = self.moves[state][char] = self.numbers[after], change
+        move = self.moves[state][char] = number, change
         return move
 
     def run(self, segment: str) -> int:
@@ -94,7 +120,7 @@ class PieceCounter:
     def segment_count(self, segment: str) -> int:
         count = self.known.get(segment)
         if count is None:
-            if len(self.states) > MOST_KEPT or len(self.known) > 4 * MOST_KEPT:
+            if len(self.states) > MOST_KEPT or len(self.known) > 2 * MOST_KEPT:
                 self.clear()
             count = self.known[segment] = self.run(segment)
         return count
@@ -171,10 +197,11 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     tokens. A null or empty text has 0 of both. Repeated rows repeat; an empty table gives no rows.
     """
     with open(model_path, "rb") as file:
-        scores = docs.sparkSession.sparkContext.broadcast(read_scores(file.read()))
+        # A worker keeps a broadcast object between tasks, and with it the transitions compiled so far.
+        machine = docs.sparkSession.sparkContext.broadcast(PieceCounter(read_scores(file.read())))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TextCounter(PieceCounter(scores.value))
+        counter = TextCounter(machine.value)
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"],
                                 "n_tokens": [counter.count(t) for t in rows["content"]]})
