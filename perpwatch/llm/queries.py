@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpwatch.llm import decontaminate, exact_dedup, mixing, pii, quality, simhash, token_counts, toxicity
+from perpwatch.llm import decontaminate, exact_dedup, language_model, mixing, pii, quality, simhash, token_counts, toxicity
 from perpwatch.llm.text import id_fold, read_documents
 
 TOKEN_LIMIT = 4096
@@ -70,3 +70,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_fold("doc_id", 4) == 2
     return with_decision(toxicity.score_toxicity(
         read_documents(spark, tables_dir), read_labels(spark, tables_dir), "toxic", ~held_out), held_out)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    held_out = id_fold("doc_id", 7) == 2
+    scored = language_model.score_texts(read_documents(spark, tables_dir), ~held_out)
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
