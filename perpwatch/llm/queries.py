@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpwatch.llm import decontaminate, exact_dedup, language_model, mixing, pii, quality, simhash, token_counts, toxicity
+from perpwatch.llm import decontaminate, exact_dedup, language_model, mixing, pii, quality, repeats, simhash, token_counts, toxicity
 from perpwatch.llm.text import id_fold, read_documents
 
 TOKEN_LIMIT = 4096
@@ -78,3 +78,10 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_texts(read_documents(spark, tables_dir), ~held_out)
     return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    left = repeats.remove_repeats(read_documents(spark, tables_dir), length=100)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
