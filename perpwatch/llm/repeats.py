@@ -116,6 +116,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 owner, start, count, key, _ = regions(texts, length)
                 place = key >> np.uint64(64 - FILTER_BITS)
                 hit = (known.value[(place >> np.uint64(6)).astype(int)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+                # Copies within a batch refer to the one that starts first.
+                hit = np.flatnonzero(hit)
+                hit = hit[np.lexsort((start[hit], rows["doc_id"].to_numpy()[owner[hit] + first]))]
                 owner, start, count, key = owner[hit], start[hit], count[hit], key[hit]
                 strings = [texts[o][s:s + c + length - 1] for o, s, c in zip(owner, start, count)]
                 names = np.array([xxhash.xxh64_intdigest(s) for s in strings], np.uint64)
@@ -123,14 +126,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 yield pd.DataFrame({
                     "key": key.view(np.int64), "name": names.view(np.int64), "doc_id": rows["doc_id"].to_numpy()[owner + first],
                     "start": start, "count": count,
-                    # Copies within a batch refer to the first.
                     "string": [None if s in seen else seen.add(s) or s for s in strings]})
 
     filed = materialize(docs.mapInPandas(
         cut, "key long, name long, doc_id long, start int, count int, string binary"), "regions")
-    different = filed.groupBy("key", "name").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.max("string").alias("string"), F.count("*").alias("copies"))
     size = filed.agg(F.sum(F.length("string"))).first()[0] or 0
+    shards = size // SHARD_BYTES + 1
+    # Dealt by shard once; what is left of the copies is then combined where it lies.
+    different = filed.where("string is not null").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).repartition(
+        "shard").groupBy("shard", "key", "name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("string").alias("string"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         strings = rows["string"].tolist()
@@ -151,10 +155,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             spans[o].append({"begin": int(b), "end": int(e) + length})
         return rows[["key", "name", "first_doc", "first_start"]].assign(spans=spans)
 
-    shards = size // SHARD_BYTES + 1
     compared = different.select(
-        "key", "name", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"), "string",
-        F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).groupBy("shard").applyInPandas(
+        "shard", "key", "name", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"), "string").groupBy("shard").applyInPandas(
         compare, "key long, name long, first_doc long, first_start int, spans array<struct<begin:int,end:int>>")
     whole = F.array(F.struct(F.lit(0).alias("begin"), (F.col("count") + length - 1).alias("end")))
     is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
