@@ -56,8 +56,15 @@ def json_string_array(labels: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
+def plain_number(value: Column) -> Column:
+    """The shortest decimal text that gives the number back, without an exponent: 25.0, 0.0001."""
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(digits, r"\.$", ".0"), text)).otherwise(text)
+
+
 def event_message(description: Column, metric: Column, value: Column, threshold: Column,
                   venue: Column, symbol: Column) -> Column:
     """'{description} | {metric}={value:.6f} thr={threshold} | {venue}:{symbol}'."""
     return F.format_string("%s | %s=%s thr=%s | %s:%s", description, metric,
-                           F.format_string("%.6f", value), threshold.cast("string"), venue, symbol)
+                           F.format_string("%.6f", value), plain_number(threshold), venue, symbol)

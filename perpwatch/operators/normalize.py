@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BINANCE = "binance_perps"
 HYPERLIQUID = "hyperliquid_perps"
@@ -41,10 +42,23 @@ QUOTE_COLUMNS = ["seq", "ts", "venue", "symbol", "bid_price", "bid_size", "ask_p
 REJECT_COLUMNS = ["seq", "element", "venue", "reason", "payload"]
 
 
+def schema_of(columns: list[str]) -> StructType:
+    """The types of decoded columns."""
+    record = StructType.fromDDL(f"seq bigint, venue string, payload string, received_at timestamp, r {RECORD_TYPE}")
+    known = {f.name: f for f in [*record.fields[:-1], *record["r"].dataType.fields]}
+    return StructType([known[c] for c in columns])
+
+
 def _get(path: str, dtype: str = "string", src: str = "v") -> str:
     return f"try_variant_get({src}, '{path}', '{dtype}')"
 
 
+def _time(path: str, src: str = "v") -> str:
+    """Epoch milliseconds; NULL beyond the years 1 to 9999, which a timestamp cannot hold."""
+    ms = _get(path, "long", src)
+    return f"(CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN {ms} END)"
+
+
 def _num(text_expr: str, dtype: str = DEC) -> str:
     return f"try_cast({text_expr} AS {dtype})"
 
@@ -89,7 +103,9 @@ END
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Adds the parsed payload ``v`` (NULL for invalid JSON) and the routing ``kind``."""
-    parsed = frames.withColumn("v", F.expr("try_parse_json(payload)"))
+    # Parsed as the only element of an array, which fails or has more elements if text follows the object.
+    alone = frames.withColumn("v", F.expr("try_variant_get(try_parse_json(concat('[', payload, ']')), '$', 'array<variant>')"))
+    parsed = alone.withColumn("v", F.expr("CASE WHEN size(v) = 1 THEN v[0] END"))
     return parsed.withColumn("kind", F.expr(KIND_SQL))
 
 
@@ -101,8 +117,8 @@ def route_frames(frames: DataFrame) -> DataFrame:
 # --- binance ---------------------------------------------------------------------------
 
 _B_SYMBOL = _get("$.data.s")
-_B_TIME_T = _get("$.data.T", "long")
-_B_TIME_E = _get("$.data.E", "long")
+_B_TIME_T = _time("$.data.T")
+_B_TIME_E = _time("$.data.E")
 
 BINANCE_TRADE_SQL = f"""
 CASE
@@ -138,7 +154,7 @@ transform({_get('$.data', 'array<variant>')}, (e, i) -> named_struct(
   'px', {_get('$.px', 'string', 'e')},
   'sz', {_get('$.sz', 'string', 'e')},
   'side', {_get('$.side', 'string', 'e')},
-  'time', {_get('$.time', 'long', 'e')}))
+  'time', {_time('$.time', 'e')}))
 """
 
 HYPERLIQUID_TRADES_SQL = f"""
@@ -180,7 +196,7 @@ def book_top_sql(levels: str) -> str:
 
 _H_LEVELS = _get("$.data.levels", "array<array<variant>>")
 _H_COIN = _get("$.data.coin")
-_H_TIME = _get("$.data.time", "long")
+_H_TIME = _time("$.data.time")
 
 
 def _book_record() -> str:
@@ -209,20 +225,6 @@ END
 """
 
 
-def spread_for_decoding(frames: DataFrame) -> DataFrame:
-    """Spreads a batch of frames over all cores when its scan yields fewer partitions.
-
-    Decoding is CPU-bound; a large landed table already has one split per block and is
-    left as it is, while a few large files would otherwise decode on a few cores.
-    """
-    if frames.isStreaming:
-        return frames
-    cores = frames.sparkSession.sparkContext.defaultParallelism
-    if frames.rdd.getNumPartitions() >= cores:
-        return frames
-    return frames.repartition(cores)
-
-
 def decode_records(frames: DataFrame) -> DataFrame:
     """Every output record of every frame, before copies of a seq are collapsed.
 
@@ -230,7 +232,7 @@ def decode_records(frames: DataFrame) -> DataFrame:
     price, size, side, bid_price, bid_size, ask_price, ask_size, reason, payload
     (payload only on rejections) and received_at.
     """
-    parsed = parse_frames(spread_for_decoding(frames))
+    parsed = parse_frames(frames)
     with_top = parsed.withColumn(
         "top", F.when((F.col("kind") == "quote") & (F.col("venue") == HYPERLIQUID), F.expr(book_top_sql(_H_LEVELS))))
     exploded = with_top.select("seq", "venue", "payload", "received_at",

@@ -32,12 +32,20 @@ def bucket(ts: str = "ts", minutes: int = HOUR_MINUTES) -> Column:
 
 
 def exact_notional(price: str = "price", size: str = "size") -> Column:
-    """price * size at 19 decimal places, so sums round exactly to 10 places.
+    """The sum of price * size over a group, exact and rounded once, to 10 decimal places.
 
-    A plain decimal(28,10) product exceeds decimal precision and Spark would cut it to
-    6 places; both sides are narrowed to 9 integer digits first.
+    A product of two decimal(28,10) has more digits than a decimal holds. So both are split into
+    whole and fractional parts, and the partial products are summed apart.
     """
-    return F.col(price).cast("decimal(19,10)") * F.col(size).cast("decimal(19,10)")
+    def whole(c: str) -> Column:
+        return F.when(F.col(price).isNotNull() & F.col(size).isNotNull(), F.floor(c)).cast("decimal(18,0)")
+
+    def part(c: str) -> Column:
+        return (F.col(c) - F.floor(c)).cast("decimal(10,10)")
+
+    units = F.sum(whole(price) * whole(size)).cast("decimal(26,0)")
+    mixed = F.sum(whole(price) * part(size) + part(price) * whole(size)).cast("decimal(36,10)")
+    return (units + mixed + F.round(F.sum(part(price) * part(size)), 10).cast("decimal(27,10)")).cast("decimal(38,10)")
 
 
 def ingestion_health(trades: DataFrame, quotes: DataFrame, bucket_minutes: int = HOUR_MINUTES) -> DataFrame:
@@ -91,19 +99,17 @@ def market_health_trend(features: DataFrame, bucket_minutes: int = HOUR_MINUTES)
 
 def volume_trend(trades: DataFrame, bucket_minutes: int = HOUR_MINUTES) -> DataFrame:
     """Per market, side and bucket: trades, exact traded size and notional."""
-    both = F.col("price").isNotNull() & F.col("size").isNotNull()
     return trades.groupBy(*MARKET, "side", bucket("ts", bucket_minutes)).agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("size").cast("decimal(38,10)").alias("size_sum"),
-        F.sum(F.when(both, exact_notional())).cast("decimal(38,10)").alias("notional"),
+        exact_notional().alias("notional"),
     )
 
 
 def top_traded_markets(trades: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` markets with the largest exact traded notional."""
-    both = F.col("price").isNotNull() & F.col("size").isNotNull()
     per_market = trades.groupBy(*MARKET).agg(
-        F.coalesce(F.sum(F.when(both, exact_notional())), F.lit(0)).cast("decimal(38,10)").alias("notional"),
+        F.coalesce(exact_notional(), F.lit(0).cast("decimal(38,10)")).alias("notional"),
         F.count(F.lit(1)).alias("trades"),
     )
     order = [F.col("notional").desc(), F.col("venue").asc(), F.col("symbol").asc()]
@@ -239,11 +245,9 @@ def subscribed_markets(subscriptions: DataFrame) -> DataFrame:
     return cleaned.where(F.col("symbol") != "").distinct()
 
 
-def select_markets(quotes: DataFrame, subscriptions: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Quotes of subscribed markets only; the market list is broadcast after a size check."""
-    subs = subscribed_markets(subscriptions)
-    side = F.broadcast(subs) if subs.count() <= max_broadcast_rows else subs
-    return quotes.join(side, MARKET, "left_semi").select(*quotes.columns)
+def select_markets(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Quotes of subscribed markets only."""
+    return quotes.join(subscribed_markets(subscriptions), MARKET, "left_semi").select(*quotes.columns)
 
 
 def subscription_coverage(subscriptions: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:

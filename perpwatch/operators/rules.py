@@ -19,7 +19,6 @@ from perpwatch.operators.features import dedupe_features
 from perpwatch.schemas import EVENT_COLUMNS, METRICS
 from perpwatch.sources.rules import RuleSettings, valid_rules
 
-MAX_BROADCAST_RULES = 10_000
 DEFAULT_SETTINGS = RuleSettings()
 
 
@@ -27,12 +26,6 @@ def _as_ts(value) -> Column:
     return value if isinstance(value, Column) else ts_lit(value)
 
 
-def rules_side(rules: DataFrame) -> DataFrame:
-    """The valid rules, broadcast when their count is within the checked bound."""
-    ok = valid_rules(rules)
-    return F.broadcast(ok) if ok.count() <= MAX_BROADCAST_RULES else ok
-
-
 def scope_join(markets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs each market row with every valid rule whose scope admits it.
 
@@ -112,7 +105,7 @@ def with_prev_row(features: DataFrame, within_minutes: int | None = None) -> Dat
 def rule_breaches(features: DataFrame, rules: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every deduplicated feature row that breaches a valid, scoped rule."""
     rows = with_prev_row(dedupe_features(features), within_minutes=settings.lookback_minutes)
-    hits = tested(scope_join(rows, rules_side(rules))).where("breach")
+    hits = tested(scope_join(rows, valid_rules(rules))).where("breach")
     return hits.select("ts", "venue", "symbol", "rule_id", "metric", "op", "value", "prev_value",
                        F.col("threshold").cast("double").alias("threshold"))
 
@@ -133,7 +126,7 @@ def evaluate_rules(features: DataFrame, rules: DataFrame, as_of, prior_events: D
     as_of = _as_ts(as_of)
     rows = features if deduplicated else dedupe_features(features)
     heads = head_and_prev(recent_features(rows, as_of, settings.lookback_minutes, settings.min_rows))
-    hits = tested(scope_join(heads, rules_side(rules))).where("breach")
+    hits = tested(scope_join(heads, valid_rules(rules))).where("breach")
     if prior_events is not None:
         since = F.timestamp_micros(micros(as_of) - F.lit(settings.cooloff_minutes * MICROS_PER_MINUTE))
         recent_log = (prior_events.where((F.col("ts") > since) & (F.col("ts") <= as_of))
@@ -205,7 +198,7 @@ def replay_rules(features: DataFrame, rules: DataFrame, settings: RuleSettings =
     """
     rows = features if deduplicated else dedupe_features(features)
     segments = head_segments(rows, settings, tick_seconds)
-    hits = tested(scope_join(segments, rules_side(rules))).where("breach")
+    hits = tested(scope_join(segments, valid_rules(rules))).where("breach")
     ticks = (hits.withColumn("tick_us", F.explode(F.sequence("lo_us", "hi_us", F.lit(tick_seconds * MICROS_PER_SECOND))))
              .withColumn("tick", F.timestamp_micros("tick_us")))
     prior = None

@@ -11,9 +11,9 @@ from perpwatch.operators import reports as R
 from perpwatch.operators import rules as RU
 from perpwatch.plans.common import RULE_PASS_AS_OF, Tables, output_path
 from perpwatch.plans.features import write_features
-from perpwatch.schemas import EVENT_COLUMNS
+from perpwatch.schemas import EVENT_COLUMNS, RISK_EVENTS
 from perpwatch.sources.rules import RuleSettings, load_rules as load_rule_table, shipped_rule, valid_rules
-from perpwatch.sources.sinks import append_new_events, append_partitioned, exists, without_partitions
+from perpwatch.sources.sinks import append_new_events, append_partitioned, exists, read_written
 from perpwatch.session import materialize
 
 SETTINGS = RuleSettings()
@@ -26,7 +26,7 @@ def _features(spark, tables_dir) -> DataFrame:
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The event log at ``path`` without its partition columns."""
-    return without_partitions(spark.read.parquet(path)).select(*EVENT_COLUMNS)
+    return read_written(spark, path, RISK_EVENTS).select(*EVENT_COLUMNS)
 
 
 def load_rules(spark, tables_dir):
@@ -47,7 +47,7 @@ def head_and_prev(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
 def scope_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
     """Every checked market paired with every valid rule whose scope admits it."""
     heads = head_and_prev(spark, tables_dir, as_of).select("venue", "symbol")
-    return RU.scope_join(heads, RU.rules_side(Tables(spark, tables_dir).risk_rules)).select(
+    return RU.scope_join(heads, valid_rules(Tables(spark, tables_dir).risk_rules)).select(
         "venue", "symbol", "rule_id")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from perpwatch.functions.time import MICROS_PER_HOUR, micros
 from perpwatch.session import materialize
@@ -18,10 +19,10 @@ PARTITION_COLUMNS = ["dt", "hr"]
 
 
 def with_time_partitions(df: DataFrame, ts: str = "ts") -> DataFrame:
-    """Adds ``dt`` (UTC date text) and ``hr`` (UTC hour) partition columns."""
-    hour_us = micros(ts) - F.pmod(micros(ts), F.lit(MICROS_PER_HOUR))
-    return (df.withColumn("dt", F.date_format(F.timestamp_micros(hour_us), "yyyy-MM-dd"))
-              .withColumn("hr", F.hour(F.timestamp_micros(hour_us))))
+    """Adds ``dt`` (UTC date text) and ``hr`` (UTC hour) partition columns, in any session time zone."""
+    hours = F.floor(micros(ts) / F.lit(MICROS_PER_HOUR))
+    return (df.withColumn("dt", F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("string"))
+              .withColumn("hr", F.pmod(hours, F.lit(24)).cast("int")))
 
 
 def without_partitions(df: DataFrame) -> DataFrame:
@@ -35,21 +36,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def restrict_to(df: DataFrame, keys: DataFrame, on: list[str], max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Rows of ``df`` whose ``on`` columns occur in ``keys``.
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job writes under time partitions; no rows if nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return without_partitions(spark.read.schema(partitioned_schema(schema)).parquet(path))
+
+
+def partitioned_schema(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("dt", StringType()), StructField("hr", IntegerType())])
+
 
-    ``keys`` is broadcast only after its row count is checked; a larger key set is
-    joined with a shuffle instead.
+def in_touched_partitions(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of the time-partitioned ``df`` in the date and hour partitions that ``rows`` has rows in.
+
+    The dates, few in any batch, reach the scan as literals, so other days are not listed or read.
     """
-    keys = keys.select(*on).distinct()
-    if keys.count() <= max_broadcast_rows:
-        return df.join(F.broadcast(keys), on, "left_semi")
-    return df.join(keys, on, "left_semi")
+    touched = rows.select(*PARTITION_COLUMNS).distinct()
+    dates = [r.dt for r in touched.select("dt").distinct().collect() if r.dt is not None]
+    return df.where(F.col("dt").isin(dates)).join(touched, PARTITION_COLUMNS, "left_semi")
 
 
 def append_partitioned(df: DataFrame, path: str, ts: str = "ts") -> None:
-    """Appends rows to a table partitioned by UTC date and hour, without dedup."""
-    (with_time_partitions(df, ts).sortWithinPartitions("venue", "symbol", ts)
+    """Appends rows to a table partitioned by UTC date and hour, without dedup.
+
+    Rows are brought together by hour first, so a write makes few files; a large hour is split.
+    """
+    (with_time_partitions(df, ts).hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", ts)
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
@@ -83,7 +96,8 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
         (updates.repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", "ts")
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path))
         return
-    in_touched = restrict_to(spark.read.parquet(path), updates, PARTITION_COLUMNS)
+    stored = spark.read.schema(updates.schema).parquet(path)
+    in_touched = in_touched_partitions(stored, updates)
     merged = materialize(merge_by_key(in_touched, updates.select(*in_touched.columns), list(key)), "merged")
     (merged.repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -98,7 +112,8 @@ def append_new_events(spark: SparkSession, events: DataFrame, path: str,
     """
     fresh = materialize(events, "new_events")
     if exists(spark, path):
-        logged = restrict_to(spark.read.parquet(path), with_time_partitions(fresh), PARTITION_COLUMNS)
+        stored = spark.read.schema(partitioned_schema(events.schema)).parquet(path)
+        logged = in_touched_partitions(stored, with_time_partitions(fresh))
         fresh = materialize(fresh.join(logged.select(*key).distinct(), list(key), "left_anti"), "new_events")
     appended = fresh.count()
     if appended:

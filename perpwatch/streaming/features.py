@@ -25,7 +25,7 @@ from perpwatch.functions.metrics import freshness_at_close, quote_metric_columns
 from perpwatch.functions.time import MICROS_PER_MINUTE, micros
 from perpwatch.operators.features import QUOTE_VALUES, last_quote_per_minute
 from perpwatch.schemas import FEATURE_COLUMNS
-from perpwatch.sources.sinks import exists, restrict_to, upsert_partitions, with_time_partitions, without_partitions
+from perpwatch.sources.sinks import exists, in_touched_partitions, upsert_partitions, with_time_partitions, without_partitions
 from perpwatch.streaming import progress
 from perpwatch.streaming.lateness import is_late, with_prior_max
 from perpwatch.session import materialize
@@ -58,7 +58,7 @@ WINNER = ["quote_ts", "seq", *QUOTE_VALUES]
 def _merge_last_quotes(spark: SparkSession, fresh: DataFrame, path: str) -> DataFrame:
     """Stored and new last quotes of the touched minutes, reduced to one per minute."""
     if exists(spark, path):
-        stored = restrict_to(spark.read.parquet(path), with_time_partitions(fresh), ["dt", "hr"])
+        stored = in_touched_partitions(spark.read.parquet(path), with_time_partitions(fresh))
         stored = stored.join(fresh.select("ts", "venue", "symbol"), ["ts", "venue", "symbol"], "left_semi")
         fresh = fresh.unionByName(without_partitions(stored).select(*fresh.columns))
     reduced = fresh.groupBy("ts", "venue", "symbol").agg(F.max(F.struct(*WINNER)).alias("w"))

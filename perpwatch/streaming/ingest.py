@@ -1,9 +1,9 @@
 """Continuous normalisation of landed frames into raw trades, quotes and a quarantine.
 
-Copies of a landed frame are identical rows (same seq and landing time), so they are
-dropped with streaming deduplication bounded by a watermark on the landing time; the
-dedup state never outgrows the watermark delay. Each micro-batch is decoded once and
-written under its time partitions and batch id, so a batch re-run after a restart
+Copies of a landed frame are identical rows (same seq and landing time). A table under the
+landing hour keeps the seq values of earlier batches; a batch reads only the hours it has frames
+of, so a frame may land however late and copies are still dropped. Each micro-batch is decoded
+once and written under its time partitions and batch id, so a batch re-run after a restart
 replaces its own output instead of adding to it, and readers can prune by time.
 """
 
@@ -14,42 +14,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perpwatch.operators import normalize as N
+from perpwatch.sources.sinks import exists, in_touched_partitions, read_written, with_time_partitions
 from perpwatch.streaming.progress import write_batch_partition
 from perpwatch.session import materialize
 
+SEEN = "seq bigint, received_at timestamp, dt string, hr int, batch_id bigint"
+
 
 def ingest_paths(root: str) -> dict[str, str]:
-    return {"trades": f"{root}/raw_trades", "quotes": f"{root}/raw_book_l1", "rejects": f"{root}/rejected_frames",
+    return {"trades": f"{root}/raw_trades", "quotes": f"{root}/raw_book_l1", "rejects": f"{root}/rejected_frames", "seen": f"{root}/_seen",
             "checkpoint": f"{root}/_checkpoint"}
 
 
 def ingest_batch(paths: dict[str, str]):
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(N.decode_records(batch), path=f"{paths['checkpoint']}_stage")
+        spark = batch.sparkSession
+        records = materialize(N.distinct_records(N.decode_records(batch)), path=f"{paths['checkpoint']}_stage")
+        landed = records.select("seq", "received_at").distinct()
+        if exists(spark, paths["seen"]):
+            earlier = in_touched_partitions(spark.read.schema(SEEN).parquet(paths["seen"]).where(F.col("batch_id") != batch_id),
+                                            with_time_partitions(landed, "received_at"))
+            records = records.join(earlier.select("seq"), "seq", "left_anti")
         write_batch_partition(N.trades_of(records), paths["trades"], batch_id, ts="ts")
         write_batch_partition(N.quotes_of(records), paths["quotes"], batch_id, ts="ts")
         write_batch_partition(records.where(F.col("record") == "reject")
                               .select(*N.REJECT_COLUMNS, "received_at"), paths["rejects"], batch_id,
                               ts="received_at")
+        write_batch_partition(landed, paths["seen"], batch_id, ts="received_at")
 
     return run
 
 
-def start_ingest_stream(frames: DataFrame, root: str, trigger: dict | None = None,
-                        landing_delay: str = "1 hour") -> StreamingQuery:
-    """Starts the ingest stream; frames landing more than ``landing_delay`` out of
-    order are treated as already seen copies."""
+def start_ingest_stream(frames: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Starts the ingest stream."""
     paths = ingest_paths(root)
-    unique = frames.withWatermark("received_at", landing_delay).dropDuplicates(["seq", "received_at"])
-    writer = unique.writeStream.foreachBatch(ingest_batch(paths)).option("checkpointLocation", paths["checkpoint"])
+    writer = frames.writeStream.foreachBatch(ingest_batch(paths)).option("checkpointLocation", paths["checkpoint"])
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """Trades and quotes written by the stream, as one table with a ``kind`` column."""
     paths = ingest_paths(root)
-    trades = spark.read.parquet(paths["trades"]).select(F.lit("trade").alias("kind"), *N.TRADE_COLUMNS)
-    quotes = spark.read.parquet(paths["quotes"]).select(F.lit("quote").alias("kind"), *N.QUOTE_COLUMNS)
+    trades = read_written(spark, paths["trades"], N.schema_of(N.TRADE_COLUMNS)).select(F.lit("trade").alias("kind"), *N.TRADE_COLUMNS)
+    quotes = read_written(spark, paths["quotes"], N.schema_of(N.QUOTE_COLUMNS)).select(F.lit("quote").alias("kind"), *N.QUOTE_COLUMNS)
     return trades.unionByName(quotes, allowMissingColumns=True).select(
         "kind", "seq", F.col("element").cast("int").alias("element"), "ts", "venue", "symbol", "price", "size",
         "side", "bid_price", "bid_size", "ask_price", "ask_size")

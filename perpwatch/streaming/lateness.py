@@ -17,7 +17,6 @@ from perpwatch.functions.time import micros
 
 LOWEST_SEQ = -(2**63)
 BLOCK_ROWS = 1 << 16
-MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def with_prior_max(rows: DataFrame, carry_us: int | None, seq: str = "seq", ts: str = "ts",
@@ -35,7 +34,6 @@ def with_prior_max(rows: DataFrame, carry_us: int | None, seq: str = "seq", ts:
     blocks = per_seq.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select("_b", F.max("_bmax").over(before).alias("_before"))
-    prefix = F.broadcast(prefix) if prefix.count() <= MAX_BROADCAST_BLOCKS else prefix
     inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.lit(carry_us).cast("long") if carry_us is not None else F.lit(None).cast("long")
     scanned = (per_seq.withColumn("_inside", F.max("_tu").over(inside)).join(prefix, "_b")
