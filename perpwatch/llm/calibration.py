@@ -10,20 +10,19 @@ STEPS = 500  # raw scores are counted in steps of 1/STEPS
 
 
 def isotonic_fit(scored: DataFrame, score: str, label: str) -> tuple[np.ndarray, np.ndarray]:
-    """Points of the rising curve that best fits the labels (0 or 1); in between it is linear.
+    """Points of the rising curve that best fits the labels (0 or 1); between its level parts it is linear.
 
     Only counts per step of the score reach this process. Without any labels the curve is 0.5.
     """
     counts = (scored.where(F.col(label).isNotNull()).groupBy(F.round(F.col(score) * STEPS).alias("step"))
               .agg(F.count("*").alias("rows"), F.sum(label).alias("ones")).orderBy("step").toPandas())
-    blocks: list[list[float]] = []  # weighted mean of x, ones, rows
+    blocks: list[list[float]] = []  # first step, last step, ones, rows
     for step, rows, ones in counts.itertuples(index=False):
-        blocks.append([float(step), float(ones), float(rows)])
-        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
-            x, o, r = blocks.pop()
-            last = blocks[-1]
-            blocks[-1] = [(last[0] * last[2] + x * r) / (last[2] + r), last[1] + o, last[2] + r]
+        blocks.append([float(step), float(step), float(ones), float(rows)])
+        while len(blocks) > 1 and blocks[-2][2] * blocks[-1][3] >= blocks[-1][2] * blocks[-2][3]:
+            _, last, ones, rows = blocks.pop()
+            blocks[-1] = [blocks[-1][0], last, blocks[-1][2] + ones, blocks[-1][3] + rows]
     if not blocks:
         return np.array([0.0]), np.array([0.5])
     points = np.array(blocks)
-    return points[:, 0] / STEPS, (points[:, 1] + 0.5) / (points[:, 2] + 1.0)
+    return points[:, :2].ravel() / STEPS, np.repeat((points[:, 2] + 0.5) / (points[:, 3] + 1.0), 2)

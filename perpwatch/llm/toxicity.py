@@ -23,7 +23,7 @@ from perpwatch.llm.text import whole_text
 from perpwatch.session import materialize
 
 REACH = 7  # four characters may spread over this many
-DECAY = 0.85  # for each character in between
+DECAY = 0.6  # for each character in between
 SLOTS = 1 << 20
 OFFSETS = [(0, *rest) for rest in itertools.combinations(range(1, REACH), 3)]
 SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
@@ -105,12 +105,15 @@ class Landmarks:
         return table
 
 
-def train(toxic: list[str], clean: list[str], landmarks: int, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and offset of the machine with squared hinge loss, by Newton steps."""
-    marks = Landmarks([*toxic[:landmarks // 2], *clean[:landmarks // 2]])
+def train(toxic: dict[str, int], clean: dict[str, int], landmarks: int, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights and offset of the machine with squared hinge loss, by Newton steps.
+
+    Words come with the number of texts that they mark; mistakes on frequent ones cost more.
+    """
+    marks = Landmarks([*list(toxic)[:landmarks // 2], *list(clean)[:landmarks // 2]])
     x = np.column_stack([marks([*toxic, *clean]), np.ones(len(toxic) + len(clean))])
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    cost = np.repeat([1 / len(toxic), 1 / len(clean)], [len(toxic), len(clean)])
+    cost = np.concatenate([n / n.sum() for n in (np.sqrt([*words.values()]) for words in (toxic, clean))])
     ridge = penalty * np.diag([*np.ones(x.shape[1] - 1), 1e-3])
 
     def loss(w: np.ndarray) -> float:
@@ -144,12 +147,12 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def learn_words(docs: DataFrame, landmarks: int, words: int) -> tuple[np.ndarray, float] | None:
+def learn_words(docs: DataFrame, landmarks: int, words: int, rounds: int = 2) -> tuple[np.ndarray, float] | None:
     """Trains on labelled texts (``content``, ``label``); None if no word marks the toxic ones.
 
     Which word makes a text toxic is unknown, so those are taken that occur in toxic texts far more
-    often than chance among all words explains. Words of clean texts are clean. A second round
-    adds the clean words that the first one took for toxic.
+    often than chance among all words explains; the clearest are enough, as the kernel finds their variants. Words of clean texts are clean. Each further
+    round adds the clean words that the one before took for toxic.
     """
     totals = docs.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not totals[0] or not totals[1]:
@@ -161,21 +164,24 @@ def learn_words(docs: DataFrame, landmarks: int, words: int) -> tuple[np.ndarray
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / (1 - share))).otherwise(0.0)
     repeated = counts.where(seen > 1).count()
     marked = (F.col("toxic") / seen > share) & (surprise > float(np.log(repeated + 1)) + 1)
-    toxic = [r.word for r in counts.where(marked).orderBy(F.desc(surprise), "word").limit(words // 4).collect()]
+    toxic = {r.word: r.toxic for r in counts.where(marked).orderBy(F.desc(surprise), "word").limit(words // 100).collect()}
     if not toxic:
         return None
     harmless = counts.where((F.col("clean") > 0) & ~marked)
-    clean = [r.word for order in (F.desc("clean"), F.xxhash64("word"))
-             for r in harmless.orderBy(order, "word").limit(words // 4).collect()]
-    weights, offset = train(toxic, list(dict.fromkeys(clean)), landmarks)
-
-    def mistaken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(decision=decide(rows["word"].tolist(), weights))[["word", "decision"]]
-
-    worst = harmless.where(F.col("clean") / seen >= 1 - share).select("word").mapInPandas(
-        mistaken, "word string, decision double").orderBy(F.desc("decision"), "word").limit(words // 4)
-    return train(toxic, list(dict.fromkeys([r.word for r in worst.collect()] + clean)), landmarks)
+    clean = {r.word: r.clean for order in (F.desc("clean"), F.xxhash64("word"))
+             for r in harmless.orderBy(order, "word").limit(words // 4).collect()}
+    suspects = harmless.where(F.col("clean") / seen >= 0.5).select("word", "clean")
+    weights, offset = train(toxic, clean, landmarks)
+    for _ in range(rounds):
+        def mistaken(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                yield rows.assign(decision=decide(rows["word"].tolist(), weights))
+
+        worst = suspects.mapInPandas(mistaken, "word string, clean long, decision double").orderBy(
+            F.desc("decision"), "word").limit(words // 8)
+        clean = {r.word: r.clean for r in worst.collect()} | clean
+        weights, offset = train(toxic, clean, landmarks)
+    return weights, offset
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, sample: int = 30_000,
