@@ -49,6 +49,16 @@ def mod_97(value: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+# Characters of an account number by country, all of them.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+" for length, codes in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -75,7 +85,7 @@ BASE = (
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", phone_length, 0.7, "phone|call|tel|mobile"),
 )
 ADDED = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod_97,
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", mod_97,
          0.8, "iban|account|bank"),
     Kind("ssn", "[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)"), 0.2,
          "ssn|social security"),

@@ -122,6 +122,16 @@ def test_personal_data(spark, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_account_numbers_end_by_their_length(spark):
+    # Account numbers made up for the test.
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    rows = rows_of((i, f"Pay to {a} {after}") for i, (a, after) in enumerate(
+        (a, after) for a in accounts for after in ("Please confirm", "BIC COBADEFF", "2024 fees", "X", "")))
+    for r in pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect():
+        text = rows[r.doc_id][1]
+        assert accounts[r.doc_id // 5] in [text[s.start:s.end] for s in r.spans if s.kind == "iban"], text
+
+
 def test_token_counts(docs, none, texts):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
