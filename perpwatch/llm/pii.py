@@ -93,26 +93,30 @@ ADDED = (
          0.2, "phone|call|tel|mobile"),
 )
 THRESHOLD = 0.5
+BETWEEN = r"(?i)^[\s,;/&]+((and|or)\s+)?$"  # entries of a list
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
 
 def find_spans(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind, in code points, end exclusive.
 
-    Matches alternate with the gaps between them, so one walk over both gives all positions.
+    Matches alternate with the gaps between them, so one walk over both gives all positions. It carries the
+    last characters before each match along, and whether the entry before it in a list had a context word.
     """
     nearby = rf"(?i)\b({kind.context})[^.\n]{{0,24}}$"
     steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.lit(False).alias("near"), F.array().cast(
         "array<struct<start:int,end:int,match:string,near:boolean>>").alias("seen"))
 
     def walk(done: Column, step: Column) -> Column:
         begins = done.at + F.length(step.gap)
         ends = begins + F.coalesce(F.length(step.match), F.lit(0))
-        return F.struct(ends.alias("at"), F.array_append(done.seen, F.struct(
-            begins.alias("start"), ends.alias("end"), step.match.alias("match"),
-            F.right(step.gap, F.lit(40)).rlike(nearby).alias("near"))).alias("seen"))
+        before = F.right(F.concat(done.tail, F.right(step.gap, F.lit(40))), F.lit(40))
+        near = before.rlike(nearby) | (done.near & (F.length(step.gap) <= 8) & step.gap.rlike(BETWEEN))
+        tail = F.right(F.concat(before, F.right(F.coalesce(step.match, F.lit("")), F.lit(40))), F.lit(40))
+        return F.struct(ends.alias("at"), tail.alias("tail"), near.alias("near"), F.array_append(done.seen, F.struct(
+            begins.alias("start"), ends.alias("end"), step.match.alias("match"), near.alias("near"))).alias("seen"))
 
     seen = F.aggregate(steps, start, walk, lambda done: done.seen)
     scored = F.transform(F.filter(seen, lambda s: s.match.isNotNull() & kind.check(s.match)), lambda s: F.struct(

@@ -132,6 +132,14 @@ def test_account_numbers_end_by_their_length(spark):
         assert accounts[r.doc_id // 5] in [text[s.start:s.end] for s in r.spans if s.kind == "iban"], text
 
 
+def test_context_word_holds_for_a_whole_list(spark):
+    # Numbers made up for the test.
+    texts = [("phone 212-555-0100 or 212-555-0199", 2), ("SSN: 123-45-6789, 234-56-7890, 345-67-8901 and 456-78-9012", 4),
+             ("phone 212-555-0100. Order 212-555-0199", 1), ("parts 212-555-0100, 212-555-0199", 0)]
+    found = pii.find_personal_data(spark.createDataFrame(rows_of((i, t) for i, (t, _) in enumerate(texts)), SCHEMA))
+    assert {r.doc_id: len(r.spans) for r in found.collect()} == {i: n for i, (_, n) in enumerate(texts)}
+
+
 def test_token_counts(docs, none, texts):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
