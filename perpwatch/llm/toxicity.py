@@ -30,6 +30,7 @@ SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 ENDS = string.punctuation
 SIGNS = re.compile(r"[\W_]+")
 MOST_KEPT = 1_000_000
+CURVATURE_WORDS = 10_000
 
 
 def words_of(text: str) -> set[str]:
@@ -69,10 +70,31 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def decide_from(word: np.ndarray, slot: np.ndarray, weight: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount(word, weights[slot] * weight, minlength=n)
+
+
 def decide(words: list[str], weights: np.ndarray) -> np.ndarray:
     """The decision for each word: its subsequences' weights, summed."""
+    return decide_from(*subsequences(words), weights, len(words))
+
+
+def spread_out(words: list[str], most: int) -> list[str]:
+    """At most ``most`` of the words, each the one least explained by those before it (pivoted Cholesky)."""
     word, slot, weight = subsequences(words)
-    return np.bincount(word, weights[slot] * weight, minlength=len(words))
+    pairs, at = np.unique(word * SLOTS + slot, return_inverse=True)
+    rest = np.bincount(pairs // SLOTS, np.bincount(at, weight) ** 2, minlength=len(words))
+    least, chosen, columns = 1e-4 * rest.max(), [], np.zeros((len(words), min(most, len(words))))
+    for i in range(columns.shape[1]):
+        pivot = int(rest.argmax())
+        if rest[pivot] <= least:
+            break
+        own = word == pivot
+        alike = decide_from(word, slot, weight, np.bincount(slot[own], weight[own], SLOTS), len(words))
+        columns[:, i] = (alike - columns[:, :i] @ columns[pivot, :i]) / np.sqrt(rest[pivot])
+        rest -= columns[:, i] ** 2
+        chosen.append(words[pivot])
+    return chosen
 
 
 class Landmarks:
@@ -81,11 +103,11 @@ class Landmarks:
     def __init__(self, words: list[str]):
         word, slot, weight = subsequences(words)
         self.slots, at = np.unique(slot, return_inverse=True)
-        self.features = np.zeros((len(words), len(self.slots)), np.float32)
-        np.add.at(self.features, (word, at), weight)
-        values, vectors = np.linalg.eigh((self.features @ self.features.T).astype(float))
+        features = np.zeros((len(words), len(self.slots)), np.float32)
+        np.add.at(features, (word, at), weight)
+        values, vectors = np.linalg.eigh((features @ features.T).astype(float))
         keep = values > 1e-4 * values.max()
-        self.whiten = vectors[:, keep] / np.sqrt(values[keep])
+        self.table = (features.T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
 
     def __call__(self, words: list[str]) -> np.ndarray:
         parts = []
@@ -95,41 +117,65 @@ class Landmarks:
             at = np.minimum(np.searchsorted(self.slots, slot), len(self.slots) - 1)
             known = self.slots[at] == slot
             dense = np.bincount(word[known] * len(self.slots) + at[known], weight[known], len(part) * len(self.slots))
-            parts.append(dense.reshape(len(part), -1).astype(np.float32) @ self.features.T)
-        return np.concatenate(parts) @ self.whiten
+            parts.append(dense.reshape(len(part), -1).astype(np.float32) @ self.table)
+        return np.concatenate(parts)
 
     def weights(self, direction: np.ndarray) -> np.ndarray:
         """A direction in these coordinates as weights of subsequences."""
         table = np.zeros(SLOTS)
-        table[self.slots] = (self.whiten @ direction) @ self.features
+        table[self.slots] = self.table @ direction
         return table
 
 
-def train(toxic: dict[str, int], clean: dict[str, int], landmarks: int, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights and offset of the machine with squared hinge loss, by Newton steps.
+def train(words: DataFrame, marks: Landmarks, penalty: float = 1e-5) -> np.ndarray:
+    """Direction and offset of the machine with squared hinge loss over all ``words``.
 
-    Words come with the number of texts that they mark; mistakes on frequent ones cost more.
+    Each has a ``side`` (1 toxic, -1 clean) and a ``cost`` of mistakes. Loss and gradient are summed over all
+    words in their splits. Some words suffice for the curvature, which only sets the length of the steps.
     """
-    marks = Landmarks([*list(toxic)[:landmarks // 2], *list(clean)[:landmarks // 2]])
-    x = np.column_stack([marks([*toxic, *clean]), np.ones(len(toxic) + len(clean))])
-    y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    cost = np.concatenate([n / n.sum() for n in (np.sqrt([*words.values()]) for words in (toxic, clean))])
-    ridge = penalty * np.diag([*np.ones(x.shape[1] - 1), 1e-3])
-
-    def loss(w: np.ndarray) -> float:
-        return float(cost @ np.maximum(0, 1 - y * (x @ w)) ** 2 + w @ ridge @ w)
-
+    some = words.where("side < 0").orderBy(F.xxhash64("word"), "word").limit(CURVATURE_WORDS).unionByName(
+        words.where("side > 0").orderBy(F.xxhash64("word"), "word").limit(CURVATURE_WORDS)).toPandas()
+    x = np.column_stack([marks(some["word"].tolist()), np.ones(len(some))])
+    y, cost = some["side"].to_numpy(), (some["cost"] / some.groupby("side")["cost"].transform("sum")).to_numpy()
+    ridge = penalty * np.array([*np.ones(x.shape[1] - 1), 1e-3])
+
+    def sums_at(direction: np.ndarray) -> tuple[float, np.ndarray]:
+        at_known = marks.table @ direction[:-1]
+
+        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            weights, slots, offset, loss = np.zeros(SLOTS), np.zeros(SLOTS), 0.0, 0.0
+            weights[known] = at_known
+            for rows in batches:
+                word, slot, weight = subsequences(rows["word"].tolist())
+                side, cost = rows["side"].to_numpy(), rows["cost"].to_numpy()
+                short = np.maximum(0, 1 - side * (decide_from(word, slot, weight, weights, len(rows)) + direction[-1]))
+                push = cost * side * short
+                slots += np.bincount(slot, weight * push[word], SLOTS)
+                offset, loss = offset + float(push.sum()), loss + float(cost @ short ** 2)
+            yield pd.DataFrame({"slots": [slots[known].astype(np.float32).tobytes()], "offset": [offset], "loss": [loss]})
+
+        loss, pull = float(ridge @ direction ** 2), -ridge * direction
+        for row in words.mapInPandas(add_up, "slots binary, offset double, loss double").collect():
+            loss += row.loss
+            pull += np.append(np.frombuffer(row.slots, np.float32) @ marks.table, row.offset)
+        return loss, pull
+
+    known = marks.slots
     direction = np.zeros(x.shape[1])
-    for _ in range(50):
+    loss, pull = sums_at(direction)
+    for _ in range(30):
         near = y * (x @ direction) < 1
-        xc = x[near] * cost[near, None]
-        step, length = np.linalg.solve(xc.T @ x[near] + ridge, xc.T @ y[near]) - direction, 1.0
-        while length > 1e-3 and loss(direction + length * step) > loss(direction):
+        step, length = np.linalg.solve((x[near] * cost[near, None]).T @ x[near] + np.diag(ridge), pull), 1.0
+        new, turned = sums_at(direction + step)
+        while new > loss and length > 1e-2:
             length /= 2
-        direction = direction + length * step
-        if np.abs(length * step).max() < 1e-5 * np.abs(direction).max():
+            new, turned = sums_at(direction + length * step)
+        if new > loss:
             break
-    return marks.weights(direction[:-1]), float(direction[-1])
+        direction, gain, loss, pull = direction + length * step, loss - new, new, turned
+        if gain < 0.01 * loss:
+            break
+    return direction
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -147,12 +193,39 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def learn_words(docs: DataFrame, landmarks: int, words: int, rounds: int = 2) -> tuple[np.ndarray, float] | None:
+def surroundings(text: str, wanted: set[str]) -> dict[str, str]:
+    """The wanted words of a text, each with the words beside its first use."""
+    text = text.lower()
+    tokens, found = text.split(), {}
+    for before, token, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
+        for word in {token.strip(ENDS), SIGNS.sub("", token)} & wanted:
+            found.setdefault(word, f"{before} {after}")
+    for spelled in SPELLED.finditer(text):
+        word = re.sub(r"\s", "", spelled[0])
+        if word in wanted:
+            found.setdefault(word, text[max(0, spelled.start() - 10):spelled.start()] + text[spelled.end():spelled.end() + 10])
+    return found
+
+
+def count_surroundings(docs: DataFrame, words: list[str]) -> DataFrame:
+    """Like ``count_words`` for some words, but uses between the same two words count once, as copied passages have them."""
+    wanted = docs.sparkSession.sparkContext.broadcast(set(words))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame([(word, beside, label) for text, label in zip(rows["content"], rows["label"])
+                                for word, beside in surroundings(text, wanted.value).items()], columns=["word", "beside", "label"])
+
+    return docs.mapInPandas(find, "word string, beside string, label int").distinct().groupBy("word").agg(
+        F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+
+
+def learn_words(docs: DataFrame, landmarks: int) -> tuple[np.ndarray, float] | None:
     """Trains on labelled texts (``content``, ``label``); None if no word marks the toxic ones.
 
-    Which word makes a text toxic is unknown, so those are taken that occur in toxic texts far more
-    often than chance among all words explains; the clearest are enough, as the kernel finds their variants. Words of clean texts are clean. Each further
-    round adds the clean words that the one before took for toxic.
+    Which word makes a text toxic is unknown, so all those are taken that occur in toxic texts far more
+    often than chance among all words explains, also when a passage that several texts share counts
+    once. All other words of clean texts are clean. Mistakes on frequent words cost more.
     """
     totals = docs.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not totals[0] or not totals[1]:
@@ -164,40 +237,37 @@ def learn_words(docs: DataFrame, landmarks: int, words: int, rounds: int = 2) ->
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / (1 - share))).otherwise(0.0)
     repeated = counts.where(seen > 1).count()
     marked = (F.col("toxic") / seen > share) & (surprise > float(np.log(repeated + 1)) + 1)
-    toxic = {r.word: r.toxic for r in counts.where(marked).orderBy(F.desc(surprise), "word").limit(words // 100).collect()}
+    suspects = [r.word for r in counts.where(marked).select("word").collect()]
+    toxic = sorted(r.word for r in count_surroundings(docs, suspects).where(marked).select("word").collect())
     if not toxic:
         return None
+    names = docs.sparkSession.createDataFrame([(w,) for w in toxic], "word string")
     harmless = counts.where((F.col("clean") > 0) & ~marked)
-    clean = {r.word: r.clean for order in (F.desc("clean"), F.xxhash64("word"))
-             for r in harmless.orderBy(order, "word").limit(words // 4).collect()}
-    suspects = harmless.where(F.col("clean") / seen >= 0.5).select("word", "clean")
-    weights, offset = train(toxic, clean, landmarks)
-    for _ in range(rounds):
-        def mistaken(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                yield rows.assign(decision=decide(rows["word"].tolist(), weights))
-
-        worst = suspects.mapInPandas(mistaken, "word string, clean long, decision double").orderBy(
-            F.desc("decision"), "word").limit(words // 8)
-        clean = {r.word: r.clean for r in worst.collect()} | clean
-        weights, offset = train(toxic, clean, landmarks)
-    return weights, offset
+    sides = harmless.select("word", F.lit(-1.0).alias("side"), F.sqrt("clean").alias("cost")).unionByName(
+        counts.join(F.broadcast(names), "word").select("word", F.lit(1.0).alias("side"), F.sqrt("toxic").alias("cost")))
+    sums = {r.side: r.cost for r in sides.groupBy("side").agg(F.sum("cost").alias("cost")).collect()}
+    rows = materialize(sides.withColumn("cost", F.col("cost") / F.when(F.col("side") > 0, sums[1.0]).otherwise(
+        sums.get(-1.0, 1.0))).repartition(counts.count() // 20_000 + 1), "word-sides")
+    frequent = [r.word for r in harmless.orderBy(F.desc("clean"), "word").limit(landmarks // 2).collect()]
+    marks = Landmarks([*spread_out(toxic, landmarks // 2), *frequent])
+    direction = train(rows, marks)
+    return marks.weights(direction[:-1]), float(direction[-1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, sample: int = 30_000,
-                   landmarks: int = 400, words: int = 12_000) -> DataFrame:
+                   landmarks: int = 400) -> DataFrame:
     """``doc_id`` and ``score``, the calibrated probability that ``label`` is 1, for every document.
 
     ``labels`` has ``doc_id`` and the label (0 or 1; null: unlabelled); only rows for which ``learn_from``
-    holds are learned from. The machine is trained on at most ``sample`` labelled texts, picked by a hash
-    of their ids, and at most ``words`` of their words; all labels calibrate it. Null and empty texts get
+    holds are learned from. The machine is trained on all words of at most ``sample`` labelled texts, picked by
+    a hash of their ids; all labels calibrate it. Null and empty texts get
     the lowest score. Repeated rows repeat. Without toxic or clean examples all scores are the share
     of toxic labels, 0.5 without any. An empty table gives no rows.
     """
     known = labels.where(learn_from & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", whole_text().alias("content")).join(F.broadcast(chosen), "doc_id").select("content", "label")
-    learned = learn_words(texts, landmarks, words)
+    learned = learn_words(texts, landmarks)
     weights, offset = learned or (np.zeros(SLOTS), 0.0)
     table = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 

@@ -217,3 +217,19 @@ def test_classifiers_on_unseen_texts(spark, none):
     for operator in (quality.score_quality, toxicity.score_toxicity):
         assert operator(none, marks.withColumnRenamed("quality", "q"), "toxic", learn).count() == 0
         assert {r.score for r in operator(docs, marks.limit(0), "toxic", learn).collect()} == {0.5}
+
+
+def test_every_insult_is_learned(spark):
+    # Made-up insults without a letter in common, each toxic text with four of them; the last 30 are rarer.
+    # Harmless texts have odd words too, each its own.
+    draw = random.Random(6)
+    insults = ["".join(chr(0x4E00 + 9 * i + j) for j in range(9)) for i in range(160)]
+    used = insults[:130] * 10 + insults[130:] * 7
+    draw.shuffle(used)
+    rows = [(i, f"{prose(i, 15)} {' '.join(f'{w} {draw.choice(WORDS)}' for w in used[i * 4:i * 4 + 4])} {prose(-i, 9)}") for i in range(len(used) // 4)]
+    labels = [(i, 1) for i, _ in rows] + [(i, 0) for i in range(1000, 2200)]
+    rows += [(i, f"{prose(i, 28)} {''.join(chr(0x5400 + 9 * (i - 1000) + j) for j in range(9))}") for i in range(1000, 2200)]
+    rows += [(3000 + i, f"{prose(i, 20)} {insult} {prose(i + 50, 9)}") for i, insult in enumerate(insults[130:])]
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows_of(rows), SCHEMA), marks, "toxic", id_fold("doc_id", 4) >= 0)
+    assert scored.where("doc_id >= 3000 and score < 0.3").count() == 0
