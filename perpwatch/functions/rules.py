@@ -48,12 +48,12 @@ def breach(op: Column, value: Column, prev: Column, threshold: Column) -> Column
 
 def json_string_array(labels: Column) -> Column:
     """JSON array text of string labels, items separated by ', ' (``[]`` when empty)."""
-    quoted = F.transform(
-        F.coalesce(labels, F.array().cast("array<string>")),
-        lambda x: F.concat(F.lit('"'), F.regexp_replace(F.regexp_replace(x, r"\\", r"\\\\"), '"', '\\\\"'),
-                           F.lit('"')),
-    )
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+    def quoted(label: Column) -> Column:
+        alone = F.to_json(F.array(label))
+        return F.substring(alone, F.lit(2), F.length(alone) - 2)
+
+    items = F.transform(F.coalesce(labels, F.array().cast("array<string>")), quoted)
+    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
 
 
 def plain_number(value: Column) -> Column:

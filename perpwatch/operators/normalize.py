@@ -103,9 +103,12 @@ END
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Adds the parsed payload ``v`` (NULL for invalid JSON) and the routing ``kind``."""
-    # Parsed as the only element of an array, which fails or has more elements if text follows the object.
-    alone = frames.withColumn("v", F.expr("try_variant_get(try_parse_json(concat('[', payload, ']')), '$', 'array<variant>')"))
-    parsed = alone.withColumn("v", F.expr("CASE WHEN size(v) = 1 THEN v[0] END"))
+    # The parser stops at the end of a value and ignores what follows. So the payload is parsed as the first of
+    # two array elements; the second, its own hash, is only reached if nothing else follows the payload.
+    pair = frames.withColumn("v", F.expr(
+        "try_variant_get(try_parse_json(concat('[', payload, ',', xxhash64(payload), ']')), '$', 'array<variant>')"))
+    parsed = pair.withColumn("v", F.expr(
+        "CASE WHEN size(v) = 2 AND try_variant_get(v[1], '$', 'bigint') = xxhash64(payload) THEN v[0] END"))
     return parsed.withColumn("kind", F.expr(KIND_SQL))
 
 
@@ -320,8 +323,9 @@ def hyperliquid_quotes(frames: DataFrame) -> DataFrame:
 
 def hyperliquid_book_top(frames: DataFrame) -> DataFrame:
     """Best bid and ask of every hyperliquid book frame, NULL when it has no usable top."""
-    books = parse_frames(_venue(frames, HYPERLIQUID)).where(F.col("kind") == "quote")
-    top = books.select("seq", F.expr(book_top_sql(_H_LEVELS)).alias("top"))
+    found = f"CASE WHEN kind = 'quote' THEN array(named_struct('top', {book_top_sql(_H_LEVELS)})) ELSE array() END"
+    # Exploding the books, rather than filtering frames by kind, parses each payload once.
+    top = parse_frames(_venue(frames, HYPERLIQUID)).select("seq", F.explode(F.expr(found)).alias("t")).select("seq", "t.top")
     usable = F.col("top.bid").isNotNull() & F.col("top.ask").isNotNull()
 
     def pick(side: str, field: str) -> Column:

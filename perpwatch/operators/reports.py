@@ -305,3 +305,44 @@ def reject_summary(rejects_with_landing: DataFrame, bucket_minutes: int = HOUR_M
     return rejects_with_landing.groupBy("venue", "reason", bucket("received_at", bucket_minutes)).agg(
         F.count(F.lit(1)).alias("rejects"), F.countDistinct("seq").alias("frames"))
 
+
+EVENT_LEVELS = {"all": [], "venue": ["venue"], "market": ["venue", "symbol"], "rule": ["rule_id"],
+                "venue_rule": ["venue", "rule_id"], "market_rule": ["venue", "symbol", "rule_id"]}
+
+
+def risk_event_totals(events: DataFrame) -> DataFrame:
+    """Logged events at every level of ``EVENT_LEVELS``, with critical ones, markets and the latest time.
+
+    The log is reduced to one row per market and rule first; all levels come from those rows. Columns that
+    a level doesn't group by are NULL. An empty log gives no rows.
+    """
+    key = ["venue", "symbol", "rule_id"]
+    finest = events.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("severity") == "critical").alias("critical"), F.max("ts").alias("ts"))
+    level = F.lit(None).cast("string")
+    for name, columns in EVENT_LEVELS.items():
+        held = [F.grouping(c) == (0 if c in columns else 1) for c in key]
+        level = F.when(held[0] & held[1] & held[2], F.lit(name)).otherwise(level)
+    market = F.struct(F.col("venue").alias("v"), F.col("symbol").alias("s"))
+    sets = [[F.col(c) for c in columns] for columns in EVENT_LEVELS.values()]
+    totals = finest.withColumn("market", market).groupingSets(sets, *key).agg(
+        level.alias("level"), F.sum("n").alias("events"), F.sum("critical").alias("critical_events"),
+        F.countDistinct("market").alias("markets"), F.max("ts").alias("latest_ts"))
+    return totals.select("level", *key, "events", "critical_events", "markets", "latest_ts")
+
+
+def cross_venue_divergence(features: DataFrame, first: str = "binance_perps", second: str = "hyperliquid_perps",
+                           quote_currency: str = "usdt") -> DataFrame:
+    """Distance of a coin's middle price between two venues in each minute that both have one, in basis points.
+
+    The second venue names a market by its coin, the first by coin and ``quote_currency``; its other markets
+    are left out. Positive when the first venue is higher. ``features`` holds one row per market and minute.
+    """
+    base = F.regexp_extract("symbol", f"(?s)^(.+){quote_currency}$", 1)
+    coin = F.when(F.col("venue") == first, F.nullif(base, F.lit(""))).when(F.col("venue") == second, F.col("symbol"))
+    prices = features.select("ts", coin.alias("coin"), "venue", "mid").where("coin is not null and mid is not null")
+    both = prices.groupBy("ts", "coin").agg(F.max(F.when(F.col("venue") == first, F.col("mid"))).alias("a"),
+                                            F.max(F.when(F.col("venue") == second, F.col("mid"))).alias("b"))
+    diff = (F.col("a") - F.col("b")) / ((F.col("a") + F.col("b")) / 2) * 10000
+    return both.where("a is not null and b is not null").select(
+        "ts", "coin", F.col("a").alias("binance_mid"), F.col("b").alias("hyperliquid_mid"), diff.alias("diff_bps"))

@@ -149,61 +149,84 @@ def _tick_floor(us: Column, tick_us: int) -> Column:
     return us - F.pmod(us, F.lit(tick_us))
 
 
-def head_segments(features: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
-                  tick_seconds: int = 30) -> DataFrame:
-    """For each feature row, the ticks at which it is its market's head.
+def with_neighbours(features: DataFrame) -> DataFrame:
+    """Adds the times of the market's rows before and after, and the metrics of the one before."""
+    w = Window.partitionBy("venue", "symbol").orderBy("ts")
+    return features.select("venue", "symbol", "ts", *METRICS, F.lag("ts").over(w).alias("prev_ts"),
+                           F.lead("ts").over(w).alias("next_ts"), *[F.lag(m).over(w).alias(f"prev_{m}") for m in METRICS])
+
+
+def breaching_segments(pairs: DataFrame, tick_seconds: int = 30) -> DataFrame:
+    """For each feature row and rule, the ticks at which the row is its market's head and breaches.
 
     A row of minute m is visible at tick t when m + 1 min <= t <= m + lookback; the head
     is the newest visible row and prev the next-newest. A row heads from its first
     visible tick until the next row becomes visible or it expires, and its prev (the
     preceding row) is visible for the first part of that span only. So each row yields
-    at most two segments, ``with_prev`` true then false, as tick ranges [lo, hi].
+    at most two segments, tick ranges [``lo_us``, ``hi_us``], and the rule is tested once in each.
+    The rule's own ``lookback_minutes`` and ``min_rows`` apply.
     """
     tick_us = tick_seconds * MICROS_PER_SECOND
-    look_us = settings.lookback_minutes * MICROS_PER_MINUTE
-    w = Window.partitionBy("venue", "symbol").orderBy("ts")
-    rows = features.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("next_ts", F.lead("ts").over(w))
-    for m in METRICS:
-        rows = rows.withColumn(f"prev_{m}", F.lag(m).over(w))
+    look_us = F.col("lookback_minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     m_us = micros("ts")
+    prev_us = F.when(F.col("min_rows") > 1, micros("prev_ts"))
     lo = _tick_ceil(m_us + F.lit(MICROS_PER_MINUTE), tick_us)
-    last_own = _tick_floor(m_us + F.lit(look_us), tick_us)
+    last_own = _tick_floor(m_us + look_us, tick_us)
     before_next = _tick_ceil(micros("next_ts") + F.lit(MICROS_PER_MINUTE), tick_us) - F.lit(tick_us)
-    hi = F.when(F.col("next_ts").isNull(), last_own).otherwise(F.least(last_own, before_next))
-    prev_until = _tick_floor(micros("prev_ts") + F.lit(look_us), tick_us)
-    segs = F.array(
-        F.struct(lo.alias("lo"), F.when(F.col("prev_ts").isNotNull(), F.least(hi, prev_until)).alias("hi"),
-                 F.lit(True).alias("with_prev")),
-        F.struct(F.when(F.col("prev_ts").isNull(), lo).otherwise(F.greatest(lo, prev_until + F.lit(tick_us)))
-                 .alias("lo"), hi.alias("hi"), F.lit(False).alias("with_prev")),
+    hi = F.least(last_own, before_next)
+    prev_until = _tick_floor(prev_us + look_us, tick_us)
+    value = metric_value(F.col("metric"))
+
+    def segment(first: Column, last: Column, prev: Column) -> Column:
+        return F.struct(first.alias("lo"), last.alias("hi"),
+                        breach(F.col("op"), F.col("value"), prev, F.col("threshold")).alias("breach"))
+
+    segments = F.array(
+        segment(lo, F.when(prev_us.isNotNull(), F.least(hi, prev_until)), F.col("prev_value")),
+        segment(F.greatest(lo, prev_until + F.lit(tick_us)), hi, F.lit(None).cast("double")),
     )
-    segs = F.filter(segs, lambda s: s["hi"].isNotNull() & (s["lo"] <= s["hi"]))
-    out = rows.withColumn("seg", F.explode(segs))
-    for m in ["ts", *METRICS]:
-        out = out.withColumn(f"prev_{m}", F.when(F.col("seg.with_prev"), F.col(f"prev_{m}")))
-    return out.select("venue", "symbol", "ts", *METRICS, *[f"prev_{m}" for m in METRICS],
-                      F.col("seg.lo").alias("lo_us"), F.col("seg.hi").alias("hi_us"))
+    tested_once = pairs.withColumn("value", value).withColumn("prev_value", metric_value(F.col("metric"), prefix="prev_"))
+    held = F.filter(segments, lambda s: s["breach"] & s["hi"].isNotNull() & (s["lo"] <= s["hi"]))
+    return (tested_once.withColumn("seg", F.explode(held))
+            .withColumn("lo_us", F.col("seg.lo")).withColumn("hi_us", F.col("seg.hi")).drop("seg"))
+
+
+def replay_breaches(features: DataFrame, rules: DataFrame, tick_seconds: int = 30) -> DataFrame:
+    """Every rule breach that repeated passes would see, one row per ``tick``, before cool-off.
+
+    ``features`` holds one row per key. ``rules`` are valid rules, each with its settings as columns
+    (``lookback_minutes``, ``min_rows``), so rules of different settings are replayed in one pass.
+    """
+    hits = breaching_segments(scope_join(with_neighbours(features), rules), tick_seconds)
+    step = F.lit(tick_seconds * MICROS_PER_SECOND)
+    return hits.withColumn("tick_us", F.explode(F.sequence("lo_us", "hi_us", step))).withColumn("tick", F.timestamp_micros("tick_us"))
 
 
 def replay_rules(features: DataFrame, rules: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
                  tick_seconds: int = 30, deduplicated: bool = False, prior_events: DataFrame | None = None,
-                 start=None) -> DataFrame:
+                 start=None, end=None) -> DataFrame:
     """Every event repeated passes every ``tick_seconds`` would fire over the history.
 
     The predicate is tested once per head segment; only breaching segments are expanded
     into ticks (at most lookback / tick + 1 each). Cool-off then runs on tick times per
-    rule and market. To replay a slice of a longer history, give ``start`` (the first
-    tick replayed) and ``prior_events`` (events fired before it), which seed each
-    rule and market's cool-off.
+    rule and market.
+
+    A slice of a longer history runs the ticks with ``start <= t < end``. ``prior_events`` (events
+    fired before it) seed each rule and market's cool-off; those at or after ``start`` are ignored, so a
+    slice can be replayed again. Only the rows visible within the slice are read.
     """
+    if start is not None:
+        first = F.timestamp_micros(micros(_as_ts(start)) - F.lit(settings.lookback_minutes * MICROS_PER_MINUTE))
+        features = features.where(F.col("ts") >= first)
+    if end is not None:
+        features = features.where(F.col("ts") < _as_ts(end))
     rows = features if deduplicated else dedupe_features(features)
-    segments = head_segments(rows, settings, tick_seconds)
-    hits = tested(scope_join(segments, valid_rules(rules))).where("breach")
-    ticks = (hits.withColumn("tick_us", F.explode(F.sequence("lo_us", "hi_us", F.lit(tick_seconds * MICROS_PER_SECOND))))
-             .withColumn("tick", F.timestamp_micros("tick_us")))
+    ticks = replay_breaches(rows, with_settings(valid_rules(rules), settings), tick_seconds)
     prior = None
     if start is not None:
         ticks = ticks.where(F.col("tick") >= _as_ts(start))
+    if end is not None:
+        ticks = ticks.where(F.col("tick") < _as_ts(end))
     if prior_events is not None:
         prior = prior_events.select("rule_id", "venue", "symbol", F.col("ts").alias("tick"))
         if start is not None:
@@ -212,6 +235,31 @@ def replay_rules(features: DataFrame, rules: DataFrame, settings: RuleSettings =
     return format_events(fired, F.col("tick"), F.col("ts"))
 
 
+def with_settings(rules: DataFrame, settings: RuleSettings) -> DataFrame:
+    """The rules with the same evaluation settings as columns on every row."""
+    return rules.withColumns({name: F.lit(value) for name, value in vars(settings).items()})
+
+
+def backtest_rule_sets(features: DataFrame, rules: DataFrame, rule_set: str = "file_name",
+                       tick_seconds: int = 30) -> DataFrame:
+    """How often each rule of several rule sets would have fired, all replayed in one pass.
+
+    ``features`` holds one row per key. ``rules`` are valid rules with ``rule_set`` and the set's settings
+    as columns. Cool-off runs per set, so sets never affect each other. One row per set and rule, also if
+    it never fired: ``firings``, distinct ``markets``, first and last event time (NULL without events).
+    """
+    key = [rule_set, "rule_id"]
+    ticks = replay_breaches(features, rules, tick_seconds).select(*key, "venue", "symbol", "cooloff_minutes", "tick")
+    fired = cooloff(ticks, [*key, "venue", "symbol", "cooloff_minutes"], "tick", "cooloff_minutes")
+    per_market = fired.groupBy(*key, "venue", "symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.min("tick").alias("first_ts"), F.max("tick").alias("last_ts"))
+    per_rule = per_market.groupBy(*key).agg(F.sum("n").alias("firings"), F.count(F.lit(1)).alias("markets"),
+                                            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return rules.select(*key).join(per_rule, key, "left").select(
+        *key, F.coalesce("firings", F.lit(0)).cast("long").alias("firings"),
+        F.coalesce("markets", F.lit(0)).cast("long").alias("markets"), "first_ts", "last_ts")
+
+
 def rule_firing_counts(events: DataFrame) -> DataFrame:
     """Per rule and market: firings, first and last event time, distinct feature minutes."""
     return events.groupBy("rule_id", "venue", "symbol").agg(

@@ -66,4 +66,9 @@ ORACLE_SQL = {
     "dedupe_risk_events": US.DISTINCT_EVENTS_SQL,
     "risk_monitor": US.EVENTS_PER_RULE_SQL,
     "top_alerting_markets": US.TOP_ALERTING_SQL,
+    "trade_quote_quality": RS.STANDING_QUOTES_SQL,
+    "cross_venue_divergence": RS.COIN_PRICES_SQL,
+    "breach_episodes": US.EPISODES_SQL,
+    "risk_event_totals": US.EVENT_TOTALS_SQL,
+    "replay_slice": US.SLICE_EVENTS_SQL,
 }

@@ -12,6 +12,8 @@ REPORT_AS_OF = "2026-03-02 18:00:00"
 RULE_PASS_AS_OF = "2026-03-02 12:00:30"
 RANGE_START = "2026-03-02 06:00:00"
 RANGE_END = "2026-03-02 07:00:00"
+SLICE_START = "2026-03-02 05:00:00"
+SLICE_END = "2026-03-02 11:00:00"
 
 
 class Tables:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 from perpwatch.operators import features as FE
 from perpwatch.operators import reports as R
-from perpwatch.plans.common import REPORT_AS_OF, Tables
+from perpwatch.operators import rollups as RO
+from perpwatch.operators.trade_quality import trade_quote_quality as compare_with_quotes
+from perpwatch.plans.common import REPORT_AS_OF, Tables, output_path
+from perpwatch.sources.sinks import overwrite_partitions, read_written
 
 
 def ingestion_health(spark, tables_dir):
@@ -90,3 +96,31 @@ def spread_percentiles(spark, tables_dir):
 def active_markets_approx(spark, tables_dir):
     """Approximate distinct markets quoting per venue and hour."""
     return R.active_markets_approx(Tables(spark, tables_dir).raw_book_l1)
+
+
+def trade_quote_quality(spark, tables_dir):
+    """Hourly effective spread per market, and trades outside the quote standing at their time."""
+    t = Tables(spark, tables_dir)
+    return compare_with_quotes(t.raw_trades, t.raw_book_l1)
+
+
+def cross_venue_divergence(spark, tables_dir):
+    """Price distance of the same coin between the two venues, minute by minute."""
+    return R.cross_venue_divergence(FE.features_1m(Tables(spark, tables_dir).raw_book_l1))
+
+
+def write_hourly_health(features: DataFrame, path: str) -> None:
+    """Summarises the hours that ``features`` (one row per market and minute) covers whole, replacing theirs at ``path``."""
+    overwrite_partitions(RO.hourly_summaries(features), path, ts="hour")
+
+
+def read_hourly_health(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly summaries at ``path``, from which any longer period can be rolled up."""
+    return read_written(spark, path, StructType.fromDDL(RO.HOURLY_SCHEMA))
+
+
+def market_health_daily(spark, tables_dir, summaries_path: str | None = None):
+    """Daily market health per market, rolled up from hourly summaries written to ``summaries_path``."""
+    path = summaries_path or output_path(spark, "health_by_hour")
+    write_hourly_health(FE.dedupe_features(Tables(spark, tables_dir).features_1m), path)
+    return RO.market_health_daily(read_hourly_health(spark, path))

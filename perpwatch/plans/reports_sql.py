@@ -1,6 +1,6 @@
 """Expected results of the report jobs stated as SQL (DuckDB dialect); tables are views under their names."""
 
-from perpwatch.plans.features_sql import DEDUPED_FEATURES_CTE, MINUTE_FEATURES_SQL, SUBSCRIBED_MARKETS_CTE
+from perpwatch.plans.features_sql import DEDUPED_FEATURES_CTE, MINUTE_FEATURES_SQL, NEWEST_FIRST, SUBSCRIBED_MARKETS_CTE
 
 
 def _hour(col: str = "ts") -> str:
@@ -125,3 +125,23 @@ k AS (SELECT venue, symbol FROM subs UNION SELECT venue, symbol FROM t UNION SEL
 SELECT k.venue, k.symbol, s.symbol IS NOT NULL AS subscribed,
   CAST(coalesce(t.trades, 0) AS BIGINT) AS trades, CAST(coalesce(q.quotes, 0) AS BIGINT) AS quotes
 FROM k LEFT JOIN subs s USING (venue, symbol) LEFT JOIN t USING (venue, symbol) LEFT JOIN q USING (venue, symbol)"""
+
+STANDING_QUOTES_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (venue, symbol, ts) * FROM raw_book_l1 ORDER BY venue, symbol, {NEWEST_FIRST}),
+j AS (
+  SELECT t.*, q.ts AS quote_ts, bid_price, ask_price,
+    coalesce(t.price > 0 AND q.bid_price > 0 AND q.ask_price > 0, false) AS ok,
+    CAST(bid_price AS DOUBLE) / 2 + CAST(ask_price AS DOUBLE) / 2 AS mid
+  FROM raw_trades t ASOF LEFT JOIN q ON t.venue = q.venue AND t.symbol = q.symbol AND t.ts >= q.ts)
+SELECT venue, symbol, {_hour()} AS bucket_start, count(*) AS trades, count(*) FILTER (WHERE ok) AS compared,
+  count(*) FILTER (WHERE ok AND (price < bid_price OR price > ask_price)) AS outside,
+  avg(2 * abs(CAST(price AS DOUBLE) - mid) / mid * 10000) FILTER (WHERE ok) AS avg_effective_spread_bps,
+  avg((epoch_us(ts) - epoch_us(quote_ts)) / 1000) FILTER (WHERE ok) AS avg_quote_age_ms
+FROM j GROUP BY venue, symbol, bucket_start"""
+
+COIN_PRICES_SQL = f"""
+WITH f AS ({MINUTE_FEATURES_SQL}),
+a AS (SELECT ts, symbol[:-5] AS coin, mid FROM f WHERE venue = 'binance_perps' AND symbol LIKE '_%usdt' AND mid IS NOT NULL),
+b AS (SELECT ts, symbol AS coin, mid FROM f WHERE venue = 'hyperliquid_perps' AND mid IS NOT NULL)
+SELECT ts, coin, a.mid AS binance_mid, b.mid AS hyperliquid_mid, (a.mid - b.mid) / ((a.mid + b.mid) / 2) * 10000 AS diff_bps
+FROM a JOIN b USING (ts, coin)"""

@@ -1,17 +1,24 @@
-"""Rule jobs: validation, single passes, replays and the event log."""
+"""Rule jobs: validation, single passes, replays, backtests and the event log.
+
+Jobs that test rules use the stored rule table with the default settings, or, given ``rule_file``, the
+rules and settings of that YAML file.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from perpwatch.operators import episodes as EP
 from perpwatch.operators import features as FE
 from perpwatch.operators import reports as R
 from perpwatch.operators import rules as RU
-from perpwatch.plans.common import RULE_PASS_AS_OF, Tables, output_path
+from perpwatch.plans.common import RULE_PASS_AS_OF, SLICE_END, SLICE_START, Tables, output_path
 from perpwatch.plans.features import write_features
 from perpwatch.schemas import EVENT_COLUMNS, RISK_EVENTS
+from perpwatch.sources import rule_files as RF
 from perpwatch.sources.rules import RuleSettings, load_rules as load_rule_table, shipped_rule, valid_rules
 from perpwatch.sources.sinks import append_new_events, append_partitioned, exists, read_written
 from perpwatch.session import materialize
@@ -24,19 +31,30 @@ def _features(spark, tables_dir) -> DataFrame:
     return FE.dedupe_features(Tables(spark, tables_dir).features_1m)
 
 
+def _rules(spark, tables_dir, rule_file: str | None) -> tuple[RuleSettings, DataFrame]:
+    """The settings and rules that a job runs under."""
+    if rule_file is not None:
+        return RF.read_rule_file(spark, rule_file)
+    return SETTINGS, Tables(spark, tables_dir).risk_rules
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The event log at ``path`` without its partition columns."""
     return read_written(spark, path, RISK_EVENTS).select(*EVENT_COLUMNS)
 
 
-def load_rules(spark, tables_dir):
+def load_rules(spark, tables_dir, rule_file: str | None = None):
     """The rule table validated, with defaults applied and a status per row."""
-    return load_rule_table(Tables(spark, tables_dir).risk_rules)
+    return load_rule_table(_rules(spark, tables_dir, rule_file)[1])
+
+
+def _recent(spark, tables_dir, as_of, settings: RuleSettings) -> DataFrame:
+    return RU.recent_features(_features(spark, tables_dir), as_of, settings.lookback_minutes, settings.min_rows)
 
 
 def recent_features(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
     """The two newest feature rows per market in the five minutes before ``as_of``."""
-    return RU.recent_features(_features(spark, tables_dir), as_of, SETTINGS.lookback_minutes, SETTINGS.min_rows)
+    return _recent(spark, tables_dir, as_of, SETTINGS)
 
 
 def head_and_prev(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
@@ -44,22 +62,23 @@ def head_and_prev(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
     return RU.head_and_prev(recent_features(spark, tables_dir, as_of))
 
 
-def scope_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+def scope_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF, rule_file: str | None = None):
     """Every checked market paired with every valid rule whose scope admits it."""
-    heads = head_and_prev(spark, tables_dir, as_of).select("venue", "symbol")
-    return RU.scope_join(heads, valid_rules(Tables(spark, tables_dir).risk_rules)).select(
-        "venue", "symbol", "rule_id")
+    settings, rules = _rules(spark, tables_dir, rule_file)
+    heads = RU.head_and_prev(_recent(spark, tables_dir, as_of, settings)).select("venue", "symbol")
+    return RU.scope_join(heads, valid_rules(rules)).select("venue", "symbol", "rule_id")
 
 
-def rule_breaches(spark, tables_dir):
+def rule_breaches(spark, tables_dir, rule_file: str | None = None):
     """Every stored feature row that breaches a valid rule, with the values tested."""
-    t = Tables(spark, tables_dir)
-    return RU.rule_breaches(t.features_1m, t.risk_rules, SETTINGS)
+    settings, rules = _rules(spark, tables_dir, rule_file)
+    return RU.rule_breaches(Tables(spark, tables_dir).features_1m, rules, settings)
 
 
-def cooloff_filter(spark, tables_dir):
+def cooloff_filter(spark, tables_dir, rule_file: str | None = None):
     """The stored breaches that fire once the cool-off is applied per rule and market."""
-    return RU.cooloff_filter(rule_breaches(spark, tables_dir), SETTINGS.cooloff_minutes)
+    settings, _ = _rules(spark, tables_dir, rule_file)
+    return RU.cooloff_filter(rule_breaches(spark, tables_dir, rule_file), settings.cooloff_minutes)
 
 
 def cooloff_suppression(spark, tables_dir):
@@ -69,8 +88,14 @@ def cooloff_suppression(spark, tables_dir):
     return RU.cooloff_suppression(breaches, fired)
 
 
+def breach_episodes(spark, tables_dir, rule_file: str | None = None):
+    """Runs of consecutive breaches of a rule on a market: start, end, extremes and recovery."""
+    settings, rules = _rules(spark, tables_dir, rule_file)
+    return EP.breach_episodes(_features(spark, tables_dir), valid_rules(rules), settings)
+
+
 def evaluate_pass(spark: SparkSession, features: DataFrame, rules: DataFrame, log_path: str, as_of,
-                  prior_events: DataFrame | None = None) -> tuple[DataFrame, dict]:
+                  prior_events: DataFrame | None = None, settings: RuleSettings = SETTINGS) -> tuple[DataFrame, dict]:
     """One rule pass at ``as_of``: fired events are appended to the log at ``log_path``.
 
     Cool-off is checked against ``prior_events`` (the log itself when not given). Returns
@@ -78,9 +103,9 @@ def evaluate_pass(spark: SparkSession, features: DataFrame, rules: DataFrame, lo
     """
     if prior_events is None and exists(spark, log_path):
         prior_events = read_events(spark, log_path)
-    events = materialize(RU.evaluate_rules(features, rules, as_of, prior_events, SETTINGS), "pass_events")
+    events = materialize(RU.evaluate_rules(features, rules, as_of, prior_events, settings), "pass_events")
     append_new_events(spark, events, log_path)
-    heads = RU.markets_checked(features, as_of, SETTINGS)
+    heads = RU.markets_checked(features, as_of, settings)
     summary = RU.evaluation_summary(heads, valid_rules(rules), events, as_of).first().asDict()
     return events, summary
 
@@ -91,12 +116,12 @@ def _seed_log(spark: SparkSession, log: DataFrame) -> str:
     return path
 
 
-def evaluate_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
+def evaluate_rules(spark, tables_dir, as_of: str = RULE_PASS_AS_OF, rule_file: str | None = None):
     """One rule pass at ``as_of`` appended to a copy of the event log; returns its events."""
     t = Tables(spark, tables_dir)
+    settings, rules = _rules(spark, tables_dir, rule_file)
     log_path = _seed_log(spark, t.risk_events)
-    events, summary = evaluate_pass(spark, t.features_1m, t.risk_rules, log_path, as_of,
-                                    prior_events=t.risk_events)
+    events, summary = evaluate_pass(spark, t.features_1m, rules, log_path, as_of, t.risk_events, settings)
     log.info("rule pass at %s: %s markets checked, %s rules, %s events fired", summary["as_of"],
              summary["markets_checked"], summary["rules_loaded"], summary["events_fired"])
     return events
@@ -121,17 +146,43 @@ def append_risk_events(spark, tables_dir, as_of: str = RULE_PASS_AS_OF):
 
 
 def replay_job(spark: SparkSession, features: DataFrame, rules: DataFrame, events_path: str,
-               deduplicated: bool = False) -> DataFrame:
+               settings: RuleSettings = SETTINGS, **options) -> DataFrame:
     """Replays 30-second rule passes over ``features`` and appends the events to ``events_path``."""
-    events = RU.replay_rules(features, rules, SETTINGS, deduplicated=deduplicated)
+    events = RU.replay_rules(features, rules, settings, **options)
     append_new_events(spark, events, events_path)
     return read_events(spark, events_path)
 
 
-def replay_rules(spark, tables_dir):
+def replay_rules(spark, tables_dir, rule_file: str | None = None):
     """Backtest of 30-second rule passes over the stored features, appended to an event table."""
+    settings, rules = _rules(spark, tables_dir, rule_file)
+    return replay_job(spark, Tables(spark, tables_dir).features_1m, rules, output_path(spark, "replayed_events"), settings)
+
+
+def replay_slice(spark, tables_dir, start: str | None = SLICE_START, end: str | None = SLICE_END,
+                 rule_file: str | None = None, events_path: str | None = None):
+    """Replay of the passes in [start, end), cool-off carried over from the events logged before ``start``.
+
+    The events are appended to ``events_path`` (a new table by default); replaying a slice again adds nothing.
+    Returns the slice's events.
+    """
     t = Tables(spark, tables_dir)
-    return replay_job(spark, t.features_1m, t.risk_rules, output_path(spark, "replayed_events"))
+    settings, rules = _rules(spark, tables_dir, rule_file)
+    events = replay_job(spark, t.features_1m, rules, events_path or output_path(spark, "replayed_events"), settings,
+                        prior_events=t.risk_events, start=start, end=end)
+    return FE.scan_range(events, start, end)
+
+
+def backtest_rule_files(spark, tables_dir):
+    """Firings of every rule of every rule file over the stored features, to compare thresholds and settings.
+
+    Files and rules that can't be used are logged with the reason; the others are replayed all the same.
+    """
+    files = Tables(spark, tables_dir).rule_files
+    for found in RF.problems(files).collect():
+        log.warning("%s, rule %s: %s", found.file_name, found.rule_id, found.reason)
+    rules = RF.rules_of_files(files).where(F.col("status") == "ok")
+    return RU.backtest_rule_sets(_features(spark, tables_dir), rules)
 
 
 def replay_from_quotes(spark, tables_dir):
@@ -192,3 +243,7 @@ def top_alerting_markets(spark, tables_dir):
     """The ten markets with most logged events, manual test events excluded."""
     return R.top_alerting_markets(R.dedupe_events(Tables(spark, tables_dir).risk_events))
 
+
+def risk_event_totals(spark, tables_dir):
+    """Logged events at every level, from the whole log down to one rule on one market."""
+    return R.risk_event_totals(R.dedupe_events(Tables(spark, tables_dir).risk_events))

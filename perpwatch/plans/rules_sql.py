@@ -141,9 +141,10 @@ COOLED_BREACHES_SQL = _cooloff_sql(
     BREACHING_ROWS_SQL, "ts", "ts, venue, symbol, rule_id, metric, op, value, prev_value, threshold")
 
 
-def _replay_sql(rules_cte: str, features_cte: str = DEDUPED_FEATURES_CTE) -> str:
+def _replay_sql(rules_cte: str, features_cte: str = DEDUPED_FEATURES_CTE, between: tuple[str, str] | None = None) -> str:
     """Every tick t (a multiple of 30 s) at which a row of minute m is visible
-    (m + 1 min <= t <= m + 5 min); head = newest visible row, prev = next newest."""
+    (m + 1 min <= t <= m + 5 min); head = newest visible row, prev = next newest.
+    ``between`` keeps a slice of the ticks; the events logged before it have fired already."""
     ticks = f"""
 WITH {features_cte}, {rules_cte},
 visible AS (
@@ -162,10 +163,17 @@ t AS (
 SELECT * FROM t WHERE value IS NOT NULL AND {_BREACH}"""
     columns = (f"tick AS ts, venue, symbol, rule_id, severity, metric, value, threshold, {_MESSAGE} AS message, "
                f"{_ACTIONS} AS actions, feature_ts")
-    return _cooloff_sql(ticks, "tick", columns)
+    if between is None:
+        return _cooloff_sql(ticks, "tick", columns)
+    start, end = between
+    seeded = f"""SELECT * FROM ({ticks}) WHERE tick >= {start} AND tick < {end} UNION ALL BY NAME
+      SELECT rule_id, venue, symbol, max(ts) AS tick FROM risk_events WHERE ts < {start} GROUP BY ALL"""
+    return f"SELECT * FROM ({_cooloff_sql(seeded, 'tick', columns)}) WHERE ts >= {start}"
 
 
 REPLAYED_EVENTS_SQL = _replay_sql(_OK_RULES_CTE)
+SLICE_EVENTS_SQL = _replay_sql(_OK_RULES_CTE, between=(
+    "TIMESTAMPTZ '2026-03-02 05:00:00+00'", "TIMESTAMPTZ '2026-03-02 11:00:00+00'"))
 
 
 def _literal(value) -> str:
@@ -215,3 +223,24 @@ t AS (
   FROM features_1m m, shipped r)
 SELECT id, ts, venue, symbol, rule_id, value FROM t WHERE value IS NOT NULL AND {_BREACH}""",
     "ts", "id, ts, venue, symbol, rule_id, value", order_col="id")
+
+EPISODES_SQL = f"""
+WITH {DEDUPED_FEATURES_CTE},
+f AS (SELECT ts, venue, symbol, lag(ts) OVER w AS before, lead(ts) OVER w AS after FROM deduped
+      WINDOW w AS (PARTITION BY venue, symbol ORDER BY ts)),
+b AS (SELECT rule_id, venue, symbol, ts, value, before, after FROM ({BREACHING_ROWS_SQL}) JOIN f USING (ts, venue, symbol)),
+s AS (SELECT *, CASE WHEN before >= ts - INTERVAL 5 MINUTE AND lag(ts) OVER k = before THEN 0 ELSE 1 END AS new
+      FROM b WINDOW k AS (PARTITION BY rule_id, venue, symbol ORDER BY ts)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY rule_id, venue, symbol ORDER BY ts) AS episode FROM s)
+SELECT rule_id, venue, symbol, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS breaches, min(value) AS min_value,
+  max(value) AS max_value, CASE WHEN max(after) <= max(ts) + INTERVAL 5 MINUTE AND count(after) = count(*) THEN max(after) END AS recovered_ts
+FROM n GROUP BY rule_id, venue, symbol, episode"""
+
+_LEVELS = {"all": "", "venue": "venue", "market": "venue, symbol", "rule": "rule_id", "venue_rule": "venue, rule_id",
+           "market_rule": "venue, symbol, rule_id"}
+EVENT_TOTALS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS level, {", ".join(c if c in group else f"NULL AS {c}" for c in ["venue", "symbol", "rule_id"])},
+  count(*) AS events, count(*) FILTER (WHERE severity = 'critical') AS critical_events,
+  count(DISTINCT (venue, symbol)) AS markets, max(ts) AS latest_ts
+FROM (SELECT DISTINCT * FROM risk_events) {"GROUP BY " + group if group else "HAVING count(*) > 0"}"""
+                                       for name, group in _LEVELS.items())

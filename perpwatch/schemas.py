@@ -54,6 +54,8 @@ RISK_RULES = _struct(
     ("scope_venue", StringType()), ("scope_symbol", StringType()),
 )
 
+RULE_FILES = _struct(("file_name", StringType()), ("content", StringType()))
+
 SUBSCRIPTIONS = _struct(("venue", StringType()), ("symbols", StringType()))
 
 TABLES = {
@@ -63,6 +65,7 @@ TABLES = {
     "features_1m": FEATURES_1M,
     "risk_events": RISK_EVENTS,
     "risk_rules": RISK_RULES,
+    "rule_files": RULE_FILES,
     "subscriptions": SUBSCRIPTIONS,
 }
 

@@ -1,4 +1,4 @@
-"""The rule table: validation, defaults and the shipped rule pack."""
+"""The rule table: settings, validation, defaults and the shipped rule pack."""
 
 from __future__ import annotations
 
@@ -34,38 +34,6 @@ SHIPPED_RULES = [
 ]
 
 
-RULE_FILE_SCHEMA = (
-    "defaults struct<lookback_minutes:int,min_rows:int,cooloff_minutes:int>, "
-    "rules array<struct<id:string,metric:string,op:string,threshold:double,desc:string,severity:string,"
-    "actions:array<string>,scope:struct<venue:string,symbol:string>>>"
-)
-
-
-def read_rule_file(spark: SparkSession, path: str) -> tuple[RuleSettings, DataFrame]:
-    """Settings and rule table of a JSON rule file.
-
-    The file is one JSON document ``{"defaults": {...}, "rules": [{"id", "metric", "op",
-    "threshold", "desc", "severity", "actions", "scope": {"venue", "symbol"}}, ...]}``.
-    Missing settings take their defaults; an empty file or an empty list means no rules.
-    """
-    doc = spark.read.schema(RULE_FILE_SCHEMA).option("multiLine", "true").json(path)
-    first = doc.select("defaults").first()
-    base = RuleSettings()
-    d = first["defaults"] if first is not None and first["defaults"] is not None else None
-    settings = RuleSettings(
-        lookback_minutes=(d and d["lookback_minutes"]) or base.lookback_minutes,
-        min_rows=(d and d["min_rows"]) or base.min_rows,
-        cooloff_minutes=(d and d["cooloff_minutes"]) or base.cooloff_minutes,
-    )
-    rules = doc.select(F.explode("rules").alias("r")).select(
-        F.col("r.id").alias("rule_id"), F.col("r.metric").alias("metric"), F.col("r.op").alias("op"),
-        F.col("r.threshold").alias("threshold"), F.col("r.desc").alias("description"),
-        F.col("r.severity").alias("severity"), F.col("r.actions").alias("actions"),
-        F.col("r.scope.venue").alias("scope_venue"), F.col("r.scope.symbol").alias("scope_symbol"),
-    )
-    return settings, rules
-
-
 def shipped_rule(spark: SparkSession, rule_id: str) -> DataFrame:
     """A one-row rule table holding the named shipped rule, unscoped."""
     rows = [r + (None, None) for r in SHIPPED_RULES if r[0] == rule_id]
@@ -78,9 +46,12 @@ def shipped_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([r + (None, None) for r in SHIPPED_RULES], RISK_RULES)
 
 
-def load_rules(rules: DataFrame) -> DataFrame:
+def load_rules(rules: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Validates the rule table and applies defaults; adds ``status``.
 
+    ``per`` names columns that tell rule sets apart (say, the file a rule comes from); they are kept,
+    and ids are compared within one set only.
+
     ``missing_field`` when rule_id, metric or op is NULL or empty or threshold is NULL;
     otherwise ``duplicate_id`` when a rule_id occurs in more than one row (all such rows
     are rejected, so two rules never share a cool-off); otherwise ``ok``. A NULL
@@ -90,13 +61,13 @@ def load_rules(rules: DataFrame) -> DataFrame:
     def blank(c: str):
         return F.col(c).isNull() | (F.col(c) == "")
 
-    uses = F.count(F.lit(1)).over(Window.partitionBy("rule_id"))
+    uses = F.count(F.lit(1)).over(Window.partitionBy(*per, "rule_id"))
     status = (F.when(blank("rule_id") | blank("metric") | blank("op") | F.col("threshold").isNull(),
                      F.lit("missing_field"))
               .when(uses > 1, F.lit("duplicate_id"))
               .otherwise(F.lit("ok")))
     return rules.select(
-        "rule_id", "metric", "op", "threshold",
+        *per, "rule_id", "metric", "op", "threshold",
         F.coalesce("description", "rule_id").alias("description"),
         F.coalesce("severity", F.lit("warn")).alias("severity"),
         F.coalesce("actions", F.array().cast("array<string>")).alias("actions"),
@@ -105,6 +76,6 @@ def load_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def valid_rules(rules: DataFrame) -> DataFrame:
+def valid_rules(rules: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """The rules evaluation uses: loaded rows with status ``ok``."""
-    return load_rules(rules).where(F.col("status") == "ok").drop("status")
+    return load_rules(rules, per).where(F.col("status") == "ok").drop("status")
