@@ -20,11 +20,10 @@ from perpwatch.sources.rules import RuleSettings, load_rules
 # The parser runs on executors; it travels with the task.
 ship_by_value(sys.modules[__name__])
 
-FILE_TYPE = (
-    "struct<defaults:struct<lookback_minutes:int,min_rows:int,cooloff_minutes:int>,"
-    "rules:array<struct<id:string,metric:string,op:string,threshold:string,desc:string,severity:string,"
-    "actions:array<string>,scope:struct<venue:string,symbol:string>>>>"
-)
+# Rules are typed one by one, so a malformed one doesn't spoil its neighbours.
+FILE_TYPE = "struct<defaults:struct<lookback_minutes:int,min_rows:int,cooloff_minutes:int>,rules:array<string>>"
+RULE_TYPE = ("struct<id:string,metric:string,op:string,threshold:string,desc:string,severity:string,actions:array<string>,"
+             "scope:struct<venue:string,symbol:string>>")
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 SETTINGS = ["lookback_minutes", "min_rows", "cooloff_minutes"]
 
@@ -64,7 +63,7 @@ def rules_of_files(files: DataFrame) -> DataFrame:
     base = RuleSettings()
     rule = parsed(files).select(
         "file_name", *[F.coalesce(F.col(f"doc.defaults.{s}"), F.lit(getattr(base, s))).alias(s) for s in SETTINGS],
-        F.explode("doc.rules").alias("r"))
+        F.explode("doc.rules").alias("text")).withColumn("r", F.from_json("text", RULE_TYPE))
     table = rule.select(
         "file_name", *SETTINGS, F.col("r.id").alias("rule_id"), "r.metric", "r.op", number(F.col("r.threshold")).alias("threshold"),
         F.col("r.desc").alias("description"), "r.severity", "r.actions", F.col("r.scope.venue").alias("scope_venue"),
