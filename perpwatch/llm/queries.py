@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpwatch.llm import decontaminate, exact_dedup, language_model, mixing, pii, quality, repeats, simhash, token_counts, toxicity
+from perpwatch.llm import (
+    decontaminate, exact_dedup, language_model, mixing, pii, quality, repeats, resharding, simhash, token_counts, toxicity, whitening)
 from perpwatch.llm.text import id_fold, read_documents
 
 TOKEN_LIMIT = 4096
@@ -85,3 +86,13 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = repeats.remove_repeats(read_documents(spark, tables_dir), length=100)
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal size."""
+    return resharding.balance_shards(read_documents(spark, tables_dir), shards=24)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading principal components, scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"), components=32)
