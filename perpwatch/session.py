@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextvars
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,9 +60,37 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Folders that this process has created; nothing else is ever removed.
+_created: set[str] = set()
+_temporary: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("temporary", default=None)
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, for one run's output table."""
-    return f"{shared_dir(spark)}/perpwatch/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/perpwatch/{name}-{uuid.uuid4().hex[:12]}"
+    _created.add(path)
+    return path
+
+
+def remove(spark: SparkSession, path: str) -> bool:
+    """Removes a folder that this process made, or one inside it; any other path is left alone."""
+    if ".." in path or not any(path == made or path.startswith(made + "/") for made in _created):
+        return False
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Drops the intermediate tables written inside the block when it ends, as each batch of a stream does."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            remove(spark, path)
 
 
 def materialize(df, name: str = "stage", path: str | None = None):
@@ -72,5 +102,7 @@ def materialize(df, name: str = "stage", path: str | None = None):
     """
     spark = df.sparkSession
     target = path or new_location(spark, name)
+    if path is None and _temporary.get() is not None:
+        _temporary.get().append(target)
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)

@@ -8,6 +8,8 @@ present, so a retried append adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -36,11 +38,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job writes under time partitions, with ``dt`` and ``hr``; no rows if nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], partitioned_schema(schema))
+    return spark.read.schema(partitioned_schema(schema)).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a job writes under time partitions; no rows if nothing was written yet."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return without_partitions(spark.read.schema(partitioned_schema(schema)).parquet(path))
+    return without_partitions(read_partitioned(spark, path, schema))
 
 
 def partitioned_schema(schema: StructType) -> StructType:
@@ -57,6 +64,16 @@ def in_touched_partitions(df: DataFrame, rows: DataFrame) -> DataFrame:
     return df.where(F.col("dt").isin(dates)).join(touched, PARTITION_COLUMNS, "left_semi")
 
 
+def scan_hours(df: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """Rows of a time-partitioned table from the hours that [start, end] touches; others aren't listed or read."""
+    hours = range(start_us // MICROS_PER_HOUR, end_us // MICROS_PER_HOUR + 1)
+    wanted = F.lit(False)
+    for hour in hours:
+        day = (dt.date(1970, 1, 1) + dt.timedelta(days=hour // 24)).isoformat()
+        wanted = wanted | ((F.col("dt") == day) & (F.col("hr") == hour % 24))
+    return df.where(wanted)
+
+
 def append_partitioned(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Appends rows to a table partitioned by UTC date and hour, without dedup.
 
@@ -85,13 +102,13 @@ def merge_by_key(existing: DataFrame, updates: DataFrame, key: list[str]) -> Dat
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
                       key: tuple[str, ...] = ("ts", "venue", "symbol")) -> None:
-    """Upserts ``updates`` into the partitioned table at ``path``.
+    """Upserts ``updates`` into the partitioned table at ``path``; they are computed once.
 
     Only the partitions the updates touch are read, merged and rewritten; others are
     untouched. The merged partitions are checkpointed before the overwrite, since the
     write replaces the very files they are read from.
     """
-    updates = with_time_partitions(updates)
+    updates = materialize(with_time_partitions(updates), "updates")
     if not exists(spark, path):
         (updates.repartition(*PARTITION_COLUMNS).sortWithinPartitions("venue", "symbol", "ts")
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path))

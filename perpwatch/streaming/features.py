@@ -4,9 +4,8 @@ arrive on time, and frozen once a quote three minutes past its end has been seen
 Every micro-batch (foreachBatch):
   1. drops late quotes (arrival-order lateness, see ``lateness``);
   2. reduces the rest to each market-minute's last quote and merges them with the
-     stored last quotes of the same minutes;
-  3. upserts the merged minutes' features into the feature table, rewriting only the
-     touched hour partitions;
+     stored last quotes of the same hours;
+  3. rewrites those hours, and only those, in the tables of last quotes and of features;
   4. records the batch's highest quote time, which the next batch starts from.
 Each step is idempotent, so a batch re-run after a restart changes nothing, and the
 stream checkpoint keeps the source position.
@@ -20,15 +19,17 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from perpwatch.functions.metrics import freshness_at_close, quote_metric_columns
 from perpwatch.functions.time import MICROS_PER_MINUTE, micros
 from perpwatch.operators.features import QUOTE_VALUES, last_quote_per_minute
-from perpwatch.schemas import FEATURE_COLUMNS
-from perpwatch.sources.sinks import exists, in_touched_partitions, upsert_partitions, with_time_partitions, without_partitions
+from perpwatch.schemas import FEATURE_COLUMNS, FEATURES_1M, RAW_BOOK_L1
+from perpwatch.sources.sinks import (
+    in_touched_partitions, overwrite_partitions, read_partitioned, with_time_partitions, without_partitions)
 from perpwatch.streaming import progress
 from perpwatch.streaming.lateness import is_late, with_prior_max
-from perpwatch.session import materialize
+from perpwatch.session import materialize, temporary_tables
 
 
 @dataclass
@@ -53,15 +54,15 @@ class FeatureStreamPaths:
 
 
 WINNER = ["quote_ts", "seq", *QUOTE_VALUES]
+LAST_QUOTES = StructType([StructField("ts", TimestampType()), RAW_BOOK_L1["venue"], RAW_BOOK_L1["symbol"],
+                          StructField("quote_ts", TimestampType()), *[RAW_BOOK_L1[c] for c in WINNER[1:]]])
 
 
-def _merge_last_quotes(spark: SparkSession, fresh: DataFrame, path: str) -> DataFrame:
-    """Stored and new last quotes of the touched minutes, reduced to one per minute."""
-    if exists(spark, path):
-        stored = in_touched_partitions(spark.read.parquet(path), with_time_partitions(fresh))
-        stored = stored.join(fresh.select("ts", "venue", "symbol"), ["ts", "venue", "symbol"], "left_semi")
-        fresh = fresh.unionByName(without_partitions(stored).select(*fresh.columns))
-    reduced = fresh.groupBy("ts", "venue", "symbol").agg(F.max(F.struct(*WINNER)).alias("w"))
+def merged_hours(spark: SparkSession, fresh: DataFrame, path: str) -> DataFrame:
+    """The last quotes of all minutes of the hours that ``fresh`` touches, stored and new ones merged."""
+    stored = in_touched_partitions(read_partitioned(spark, path, LAST_QUOTES), with_time_partitions(fresh))
+    both = fresh.unionByName(without_partitions(stored))
+    reduced = both.groupBy("ts", "venue", "symbol").agg(F.max(F.struct(*WINNER)).alias("w"))
     return reduced.select("ts", "venue", "symbol", *[F.col(f"w.{c}").alias(c) for c in WINNER])
 
 
@@ -84,16 +85,17 @@ def feature_batch(paths: FeatureStreamPaths, lateness_minutes: int = 3,
         on_time = scanned.where(~is_late(minute_end, lateness_us))
         last = last_quote_per_minute(on_time).select(
             F.col("minute").alias("ts"), "venue", "symbol", F.col("ts").alias("quote_ts"), "seq", *QUOTE_VALUES)
+        last = materialize(last, path=f"{paths.root}/_stage/last")
         if last.take(1):
-            merged = materialize(_merge_last_quotes(spark, last, paths.last_quotes),
-                                 path=f"{paths.root}/_stage/merged")
-            upsert_partitions(spark, merged, paths.last_quotes)
-            upsert_partitions(spark, features_of_last_quotes(merged), paths.features)
+            merged = materialize(merged_hours(spark, last, paths.last_quotes), path=f"{paths.root}/_stage/merged")
+            overwrite_partitions(merged, paths.last_quotes)
+            overwrite_partitions(features_of_last_quotes(merged), paths.features)
         batch_max = progress.batch_max_us(batch)
         high = max([v for v in (carry, batch_max) if v is not None], default=None)
         progress.record(spark, paths.progress, batch_id, high)
         if after is not None:
-            after(spark, batch_id, high)
+            with temporary_tables(spark):
+                after(spark, batch_id, high)
 
     return run
 
@@ -106,5 +108,10 @@ def start_feature_stream(quotes: DataFrame, paths: FeatureStreamPaths, trigger:
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def stream_features(spark: SparkSession, paths: FeatureStreamPaths) -> DataFrame:
+    """The features written so far with their time partitions; none before the first quote."""
+    return read_partitioned(spark, paths.features, StructType([FEATURES_1M[c] for c in FEATURE_COLUMNS]))
+
+
 def read_stream_features(spark: SparkSession, paths: FeatureStreamPaths) -> DataFrame:
-    return without_partitions(spark.read.parquet(paths.features)).select(*FEATURE_COLUMNS)
+    return without_partitions(stream_features(spark, paths))

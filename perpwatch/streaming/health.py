@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from perpwatch.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros
+from perpwatch.functions.time import MICROS_PER_MINUTE, micros
 from perpwatch.operators import reports as R
-from perpwatch.sources.sinks import exists
+from perpwatch.sources.sinks import exists, read_written
 from perpwatch.streaming import progress
 from perpwatch.streaming.lateness import is_late, with_prior_max
+from perpwatch.streaming.latest import read_latest
+from perpwatch.streaming.timer import Timer, every
 from perpwatch.session import materialize
 
 
@@ -44,65 +47,38 @@ def start_count_stream(rows: DataFrame, root: str, feed: str, trigger: dict | No
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
+COUNTS = "venue string, bucket_start timestamp, rows long, feed string, batch_id long"
+
+
 def read_ingestion_health(spark: SparkSession, root: str) -> DataFrame:
     """Trades and quotes per venue and bucket, summed over all batches of both feeds."""
-    counts = spark.read.parquet(f"{root}/counts")
+    path = f"{root}/counts"
+    counts = spark.read.schema(COUNTS).parquet(path) if exists(spark, path) else spark.createDataFrame([], COUNTS)
     return counts.groupBy("venue", "bucket_start").agg(
         F.sum(F.when(F.col("feed") == "trades", F.col("rows")).otherwise(0)).cast("long").alias("trades"),
         F.sum(F.when(F.col("feed") == "quotes", F.col("rows")).otherwise(0)).cast("long").alias("quotes"))
 
 
-DEAD_FEED_SCHEMA = ("checked_at timestamp, venue string, symbol string, feed string, last_ts timestamp, "
-                    "age_ms long, batch_id long")
+DEAD_FEEDS = StructType([
+    StructField("checked_at", TimestampType()), StructField("venue", StringType()), StructField("symbol", StringType()),
+    StructField("feed", StringType()), StructField("last_ts", TimestampType()), StructField("age_ms", LongType())])
 
 
 def read_dead_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Dead feeds raised by all checks so far (an empty table before any was raised)."""
-    path = f"{root}/dead_feeds"
-    if not exists(spark, path):
-        return spark.createDataFrame([], DEAD_FEED_SCHEMA).drop("batch_id")
-    return spark.read.schema(DEAD_FEED_SCHEMA).parquet(path).drop("batch_id")
+    return read_written(spark, f"{root}/dead_feeds", DEAD_FEEDS).select(*DEAD_FEEDS.names)
 
 
-def freshness_check_batch(trades_path: str, quotes_path: str, out: str, silence_minutes: int,
-                          start_as_of_us: int | None, interval_seconds: int):
-    """foreachBatch function of the scheduled check: feed ages at the check time.
+def start_freshness_checks(spark: SparkSession, latest_trades: str, latest_quotes: str, root: str, seconds: int = 60,
+                           silence_minutes: int = 5, **schedule) -> Timer:
+    """Checks feed ages every ``seconds`` and writes those silent for over ``silence_minutes``.
 
-    The check time is the tick's own time, or ``start_as_of`` plus one interval per
-    batch when a fixed schedule is given (for replays and tests).
+    Reads only the newest row of each market and feed (``latest.start_latest_stream``), never the history. See
+    ``timer.every`` for ``schedule``.
     """
-    def run(tick: DataFrame, batch_id: int) -> None:
-        spark = tick.sparkSession
-        if start_as_of_us is not None:
-            as_of_us = start_as_of_us + batch_id * interval_seconds * MICROS_PER_SECOND
-        else:
-            row = tick.agg(F.max(F.unix_micros("timestamp"))).first()
-            if row[0] is None:
-                return
-            as_of_us = int(row[0])
-        as_of = F.timestamp_micros(F.lit(as_of_us))
-        if not (exists(spark, trades_path) and exists(spark, quotes_path)):
-            return
-        ages = R.data_freshness(spark.read.parquet(trades_path), spark.read.parquet(quotes_path), as_of)
+    def check(session: SparkSession, as_of, run: int) -> None:
+        ages = R.data_freshness(read_latest(session, latest_trades), read_latest(session, latest_quotes), as_of)
         dead = ages.where(F.col("age_ms") > silence_minutes * 60_000).withColumn("checked_at", as_of)
-        progress.write_batch_partition(dead.select("checked_at", "venue", "symbol", "feed", "last_ts", "age_ms"),
-                                       out, batch_id)
-
-    return run
-
-
-def start_freshness_checks(spark: SparkSession, trades_path: str, quotes_path: str, root: str,
-                           interval_seconds: int = 60, silence_minutes: int = 5,
-                           start_as_of_us: int | None = None) -> StreamingQuery:
-    """A timer stream that checks feed ages every ``interval_seconds``.
-
-    The timer is a rate source, so checks run even when the data streams are silent.
-    """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    fn = freshness_check_batch(trades_path, quotes_path, f"{root}/dead_feeds", silence_minutes, start_as_of_us,
-                               interval_seconds)
-    return (ticks.writeStream.foreachBatch(fn).option("checkpointLocation", f"{root}/_checkpoint")
-            .trigger(processingTime=f"{interval_seconds} seconds").start())
-
-
+        progress.write_batch_partition(dead.select(*DEAD_FEEDS.names), f"{root}/dead_feeds", run, ts="checked_at")
 
+    return every(spark, seconds, check, f"{root}/_checkpoint", **schedule)

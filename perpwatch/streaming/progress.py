@@ -1,25 +1,54 @@
-"""Per-batch progress of foreachBatch jobs, stored so a re-run batch is idempotent."""
+"""State that foreachBatch jobs keep between batches, stored so a re-run batch is idempotent.
+
+A state is a small table that each batch replaces. The newest few are kept in a ring of folders, so a batch
+that runs again still finds the state before it, readers aren't disturbed, and the files don't pile up.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from perpwatch.sources.sinks import PARTITION_COLUMNS, exists, with_time_partitions
 
+RING = 8
+HIGHEST_TIME = StructType([StructField("max_us", LongType())])
 
-def carry_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Highest event time (epoch micros) recorded by batches before ``batch_id``."""
+
+def save_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Stores a small table as the state after ``batch_id``. It is one file, so readers see all of it or none."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/ring={batch_id % RING}")
+
+
+def load_state(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest state, or the one before a batch; no rows if there is none."""
     if not exists(spark, path):
-        return None
-    row = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()
-    return None if row[0] is None else int(row[0])
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == newest).select(*schema.names)
+
+
+def carry_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Highest event time (epoch micros) met by batches before ``batch_id``."""
+    row = load_state(spark, path, HIGHEST_TIME, before=batch_id).first()
+    return None if row is None else row[0]
 
 
 def record(spark: SparkSession, path: str, batch_id: int, max_us: int | None) -> None:
-    """Stores the batch's highest event time, replacing an earlier run of the same batch."""
-    df = spark.createDataFrame([(batch_id, max_us)], "batch_id long, max_us long")
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    """Stores the highest event time met up to this batch."""
+    save_state(spark.createDataFrame([(max_us,)], HIGHEST_TIME), path, batch_id)
+
+
+def last_finished(spark: SparkSession, path: str) -> int | None:
+    """The highest batch that has recorded its state, which it does last; all earlier ones are complete too."""
+    if not exists(spark, path):
+        return None
+    return spark.read.schema("batch_id long").parquet(path).agg(F.max("batch_id")).first()[0]
 
 
 def batch_max_us(rows: DataFrame, ts: str = "ts") -> int | None:
@@ -31,11 +60,11 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, ts: str | Non
 
     With ``ts`` the rows are also partitioned by UTC date and hour first
     (``dt=/hr=/batch_id=``), so readers can prune by time; a re-run still replaces
-    exactly the partitions of its own batch.
+    exactly the partitions of its own batch. Rows of an hour are brought together, so a batch leaves few files.
     """
     cols = ["batch_id"]
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if ts is not None:
-        out = with_time_partitions(out, ts)
+        out = with_time_partitions(out, ts).hint("rebalance", *PARTITION_COLUMNS)
         cols = [*PARTITION_COLUMNS, "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))

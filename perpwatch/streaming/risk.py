@@ -2,22 +2,25 @@
 
 After each micro-batch has stored its features, the rule table is read again (so
 edits take effect on the next cycle), one rule pass runs at the newest quote time
-seen, with cool-off checked against the event log, and the fired events are appended
+seen, reading only the hours it needs, with cool-off checked against the event log, and the fired events are appended
 to the log. An empty or unreadable rule table skips the cycle.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perpwatch.functions.time import MICROS_PER_MINUTE
 from perpwatch.operators.rules import evaluate_rules
 from perpwatch.sources.rules import RuleSettings, valid_rules
-from perpwatch.sources.sinks import append_new_events, exists, without_partitions
-from perpwatch.streaming.features import FeatureStreamPaths, read_stream_features
+from perpwatch.schemas import RISK_EVENTS
+from perpwatch.sources.sinks import append_new_events, read_partitioned, read_written, scan_hours, without_partitions
+from perpwatch.streaming.features import FeatureStreamPaths, stream_features
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +29,7 @@ def risk_cycle(paths: FeatureStreamPaths, read_rules, log_path: str, settings: R
     """The step run after each feature batch; ``read_rules(spark)`` loads the rule table."""
 
     def after(spark: SparkSession, batch_id: int, high_us: int | None) -> None:
-        if high_us is None or not exists(spark, paths.features):
+        if high_us is None:
             return
         try:
             rules = read_rules(spark)
@@ -36,14 +39,16 @@ def risk_cycle(paths: FeatureStreamPaths, read_rules, log_path: str, settings: R
             return
         if not usable:
             return
-        prior = without_partitions(spark.read.parquet(log_path)) if exists(spark, log_path) else None
-        as_of = F.timestamp_micros(F.lit(high_us))
-        events = evaluate_rules(read_stream_features(spark, paths), rules, as_of, prior, settings,
-                                deduplicated=True)
+        # A quote dated ahead of the clock must not move the check past everyone else's rows.
+        as_of_us = min(high_us, time.time_ns() // 1000)
+        since = as_of_us - max(settings.lookback_minutes, settings.cooloff_minutes) * MICROS_PER_MINUTE
+        features = without_partitions(scan_hours(stream_features(spark, paths), since, as_of_us))
+        prior = without_partitions(scan_hours(read_partitioned(spark, log_path, RISK_EVENTS), since, as_of_us))
+        events = evaluate_rules(features, rules, F.timestamp_micros(F.lit(as_of_us)), prior, settings, deduplicated=True)
         append_new_events(spark, events, log_path)
 
     return after
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return without_partitions(spark.read.parquet(log_path))
+    return read_written(spark, log_path, RISK_EVENTS)

@@ -1,38 +1,31 @@
-"""Periodic health snapshots of all markets from a quote stream.
+"""Health snapshots of all markets on a timer, from the newest quote of each.
 
-The latest quote per market is a streaming aggregation in complete mode (one state
-row per market). Each trigger, foreachBatch turns the full table into snapshot rows
-stamped with the newest quote time seen, and appends them.
+Silent markets stay in every snapshot with growing freshness, so a feed that stops is seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from perpwatch.operators.features import newest_quote, snapshot_features
-from perpwatch.streaming.progress import write_batch_partition
-from perpwatch.session import materialize
+from perpwatch.operators.features import snapshot_features
+from perpwatch.schemas import FEATURE_COLUMNS, FEATURES_1M
+from perpwatch.sources.sinks import read_written
+from perpwatch.streaming import progress
+from perpwatch.streaming.latest import read_latest
+from perpwatch.streaming.timer import Timer, every
 
 
-def latest_per_market(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy("venue", "symbol").agg(newest_quote().alias("q"))
+def start_snapshots(spark: SparkSession, latest_path: str, root: str, seconds: int = 60, **schedule) -> Timer:
+    """Appends a snapshot to ``root`` every ``seconds``; see ``timer.every`` for ``schedule``.
 
+    ``latest_path`` holds the newest quotes (``latest.start_latest_stream``). Without quotes nothing is written.
+    """
+    def snapshot(session: SparkSession, as_of, run: int) -> None:
+        rows = snapshot_features(read_latest(session, latest_path), as_of)
+        progress.write_batch_partition(rows, f"{root}/snapshots", run, ts="ts")
 
-def snapshot_batch(out: str):
-    def run(latest: DataFrame, batch_id: int) -> None:
-        quotes = materialize(latest.select("venue", "symbol", "q.*"), path=f"{out}_stage")
-        as_of_us = quotes.agg(F.max(F.unix_micros("ts"))).first()[0]
-        if as_of_us is None:
-            return
-        write_batch_partition(snapshot_features(quotes, F.timestamp_micros(F.lit(as_of_us))), out, batch_id)
+    return every(spark, seconds, snapshot, f"{root}/_checkpoint", **schedule)
 
-    return run
 
-
-def start_snapshot_stream(quotes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Starts the snapshot stream; ``trigger`` defaults to every 60 seconds."""
-    writer = (latest_per_market(quotes).writeStream.outputMode("complete")
-              .foreachBatch(snapshot_batch(f"{root}/snapshots")).option("checkpointLocation", f"{root}/_checkpoint"))
-    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return read_written(spark, f"{root}/snapshots", FEATURES_1M).select(*FEATURE_COLUMNS)

@@ -1,18 +1,25 @@
 """Streams equal their batch definitions, whatever the batch cuts and restarts."""
 
 import datetime as dt
+import decimal
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from perpwatch.operators import normalize as N
-from perpwatch.operators.features import dedupe_features
+from perpwatch.operators.features import dedupe_features, snapshot_features
+from perpwatch.plans import reports
 from perpwatch.plans.features_sql import STREAMED_FEATURES_SQL
 from perpwatch.schemas import FEATURES_1M, FRAMES, RAW_BOOK_L1
-from perpwatch.session import shared_dir
+from perpwatch.session import new_location, remove, shared_dir
+from perpwatch.sources.sinks import exists
+from perpwatch.streaming import compaction, jobs
 from perpwatch.streaming import cooloff as SC
 from perpwatch.streaming import features as SF
 from perpwatch.streaming import ingest as SI
+from perpwatch.streaming import latest as SL
+from perpwatch.streaming import snapshots as SS
 from tests.compare import assert_same, tables_dir
 
 ONCE = {"availableNow": True}
@@ -97,16 +104,94 @@ def test_dedupe_is_idempotent(spark):
     assert once.count() == feats.select("ts", "venue", "symbol").distinct().count()
 
 
-def test_snapshot_stream_equals_batch_snapshot(spark):
-    from perpwatch.operators.features import snapshot_features
-    from perpwatch.streaming import snapshots as SS
+def test_timed_snapshots_equal_batch_snapshots(spark):
+    """Quotes land in two parts; snapshots go on without new quotes, silent markets growing staler."""
+    quotes = spark.read.schema(RAW_BOOK_L1).parquet(f"{tables_dir('sf0.01')}/raw_book_l1.parquet")
+    landing, root = fresh_dir(spark, "quotes"), fresh_dir(spark, "snapshots")
+    middle = quotes.agg(F.max("seq")).first()[0] // 2
+    for part in (quotes.where(F.coalesce(F.col("seq") > middle, F.lit(True))), quotes.where(F.col("seq") <= middle)):
+        land(part, landing)
+        SL.start_latest_stream(spark.readStream.schema(RAW_BOOK_L1).parquet(landing), f"{root}/latest", ONCE).awaitTermination()
+    newest = quotes.agg(F.max(F.unix_micros("ts"))).first()[0]
+    for runs in (2, 3):  # a stop and a restart
+        SS.start_snapshots(spark, f"{root}/latest", root, seconds=1, start_us=newest, step_seconds=60, runs=runs).run_to_end()
+    got = SS.read_snapshots(spark, root).collect()
+    want = [r for n in range(3) for r in snapshot_features(quotes, F.timestamp_micros(F.lit(newest + n * 60_000_000))).collect()]
+    assert sorted(got) == sorted(want) and want
+
+
+def test_future_quotes_do_not_hide_later_ones(spark):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(now + dt.timedelta(days=1), "v", "m", 1, 1, 2, 1, 1), (now, "v", "m", 3, 1, 4, 1, 2)]
+    rows = [(*r[:3], *map(decimal.Decimal, r[3:7]), r[7]) for r in rows]
+    path = fresh_dir(spark, "latest")
+    SL.latest_batch(path)(spark.createDataFrame(rows, RAW_BOOK_L1), 0)
+    assert [r.seq for r in SL.read_latest(spark, path).collect()] == [2]
+
+
+def test_scheduled_checks_raise_dead_feeds(spark):
     folder = tables_dir("sf0.01")
-    quotes = spark.read.schema(RAW_BOOK_L1).parquet(f"{folder}/raw_book_l1.parquet")
-    landing = fresh_dir(spark, "quotes")
-    land(quotes, landing)
-    root = fresh_dir(spark, "snapshots")
-    SS.start_snapshot_stream(spark.readStream.schema(RAW_BOOK_L1).parquet(landing), root, ONCE).awaitTermination()
-    got = spark.read.parquet(f"{root}/snapshots").drop("batch_id")
-    as_of_us = quotes.agg(F.max(F.unix_micros("ts"))).first()[0]
-    want = snapshot_features(quotes, F.timestamp_micros(F.lit(as_of_us)))
-    assert sorted(got.collect()) == sorted(want.collect()) and got.count() > 0
+    got = jobs.stream_data_freshness(spark, folder, checks=2).collect()
+    newest = max(spark.read.parquet(f"{folder}/{name}.parquet").agg(F.max("ts")).first()[0] for name in ["raw_trades", "raw_book_l1"])
+    want = []
+    for minute in range(2):
+        ages = reports.data_freshness(spark, folder, as_of=newest + dt.timedelta(minutes=minute))
+        want += [(r.venue, r.symbol, r.feed, r.last_ts, r.age_ms) for r in ages.where("age_ms > 300000").collect()]
+    assert sorted(tuple(r)[1:] for r in got) == sorted(want) and want
+
+
+def table_rows(spark, root):
+    return sorted(map(str, SI.read_ingested(spark, root).collect()))
+
+
+def test_compaction_keeps_every_row_once(spark, monkeypatch):
+    """Compacted between batches, stopped midway, repeated, and with a batch written again afterwards."""
+    frames = spark.read.schema(FRAMES).parquet(f"{tables_dir('sf0.001')}/frames.parquet")
+    batches = [frames.where(F.col("seq") % 5 == i) for i in range(5)]
+    root, plain = new_location(spark, "compacted"), fresh_dir(spark, "plain")
+    write, reference = SI.ingest_batch(SI.ingest_paths(root)), SI.ingest_batch(SI.ingest_paths(plain))
+    for i, batch in enumerate(batches):
+        write(batch, i)
+        reference(batch, i)
+    whole = table_rows(spark, plain)
+    assert table_rows(spark, root) == whole
+
+    files = compaction.read_parts(spark, root, *SI.raw_table("trades"))
+    before = files.select("file").distinct().count()
+    reader = SI.read_ingested(spark, root)
+    with monkeypatch.context() as stopped:
+        # Stops after the data are written and before the manifest is.
+        stopped.setattr(compaction.time, "time_ns", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            SI.compact_tables(spark, root)
+    assert table_rows(spark, root) == whole
+    SI.compact_tables(spark, root)
+    assert table_rows(spark, root) == whole == sorted(map(str, reader.collect()))
+    hours = compaction.files_per_hour(compaction.read_parts(spark, root, *SI.raw_table("trades"))).collect()
+    assert all(h.files == 1 for h in hours) and len(hours) < before
+
+    kept = {r.file for r in compaction.read_parts(spark, root, *SI.raw_table("trades")).select("file").distinct().collect()}
+    write(batches[4], 4)  # the last batch runs again
+    assert table_rows(spark, root) == whole
+    assert SI.compact_tables(spark, root, keep_replaced_s=0) == []
+    assert table_rows(spark, root) == whole
+    assert kept == {r.file for r in compaction.read_parts(spark, root, *SI.raw_table("trades")).select("file").distinct().collect()}
+    assert not compaction.replaced_folders(spark, root, "raw_trades", 0) or not any(
+        exists(spark, p) for p in compaction.replaced_folders(spark, root, "raw_trades", 0))
+
+    late = frames.where(F.col("seq") % 5 == 0).withColumn("seq", F.col("seq") + 10_000_000)
+    write(late, 5)
+    reference(late, 5)
+    assert table_rows(spark, root) == table_rows(spark, plain) != whole
+    SI.compact_tables(spark, root, keep_replaced_s=0)
+    assert table_rows(spark, root) == table_rows(spark, plain)
+
+
+def test_only_folders_of_this_process_are_removed(spark, tmp_path):
+    foreign = tmp_path / "table"
+    spark.range(3).write.parquet(str(foreign))
+    assert not remove(spark, str(foreign)) and foreign.exists()
+    own = new_location(spark, "own")
+    assert not remove(spark, own + "/../own")
+    spark.range(3).write.parquet(own)
+    assert remove(spark, own) and not exists(spark, own)
