@@ -1,14 +1,18 @@
-"""Near-duplicate texts by SimHash fingerprints, found with a vantage-point tree.
+"""Near-duplicate texts by SimHash fingerprints, found with vantage-point trees.
 
 A fingerprint has 64 bits, each the majority over the hashes of all word shingles. Fingerprints
-that differ in few bits link their documents. A vantage-point tree over a sample splits the space
-by Hamming distance from chosen fingerprints; by the triangle inequality a fingerprint whose
-distance lies just outside a radius can only have partners inside it that are close to the
-border, so border fingerprints visit both shards and every close pair meets in one.
+that differ in few bits link their documents. With the bits cut into one block more than may differ, a
+close pair agrees in at least one whole block. So every fingerprint goes to one group per block, and the work grows
+with the input. Within a group, a vantage-point tree splits the fingerprints by Hamming distance from
+chosen ones; by the triangle inequality a fingerprint whose distance lies just outside a radius can only
+have partners inside it that are close to the border, so border fingerprints visit both shards and every
+close pair meets in one.
 """
 
 from __future__ import annotations
 
+import itertools
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +24,15 @@ from pyspark.sql import functions as F
 
 from perpwatch.llm.components import connected_components
 from perpwatch.llm.text import whole_text
-from perpwatch.session import materialize
+from perpwatch.session import materialize, ship_by_value
+
+# Functions and the tree run on executors; they travel with the task.
+ship_by_value(sys.modules[__name__])
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SHINGLES_AT_ONCE = 65_536
+TREE_LEAF = 256
+LEVELS = 3
 
 
 def fingerprint(text: str, words_in_shingle: int = 3, seed: int = 42) -> int:
@@ -123,43 +132,74 @@ def link_close(prints: np.ndarray, reach: int) -> np.ndarray:
     return label
 
 
-def close_links(prints: DataFrame, reach: int, shard_rows: int, sample_rows: int) -> DataFrame:
-    """Links (``a``, ``b``) between ids of distinct prints (``fingerprint``, ``id``) at most ``reach`` bits apart.
+def block_masks(level: int, blocks: int) -> list[int]:
+    """The 64 bits cut into ``blocks`` parts, as signed masks; each level cuts them in another way."""
+    def part(bit: int) -> int:
+        return [bit * blocks // 64, bit % blocks, bit // blocks % blocks][level]
 
-    Links within a group of close prints are reduced to a star. The tree is fitted on ``sample_rows``
-    prints at most and routes all of them. A shard that is still large is dealt into tiles, and each
-    pair of tiles is compared in a task of its own.
-    """
-    total = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).select("fingerprint").toPandas()
-    tree = VantageTree.fit(sample["fingerprint"].to_numpy(np.int64).view(np.uint64),
-                           max(8, shard_rows * len(sample) // max(total, 1)))
+    masks = [sum(1 << bit for bit in range(64) if part(bit) == block) for block in range(blocks)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for shard, at in tree.shards(rows["fingerprint"].to_numpy(np.int64).view(np.uint64), reach):
-                yield rows.iloc[at].assign(shard=shard)
-
-    routed = materialize(prints.select("fingerprint", "id").mapInPandas(
-        route, "fingerprint long, id long, shard int"), "shards")
-    tiles = routed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard_rows)).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("fingerprint"), "tiles").cast("int")
-    cells = routed.join(F.broadcast(tiles), "shard").withColumn("tile", tile).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "shard", F.least("tile", "other").alias("row"), F.greatest("tile", "other").alias("column"), "fingerprint", "id")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        ids = rows["id"].to_numpy()
-        first = link_close(rows["fingerprint"].to_numpy(np.int64).view(np.uint64), reach)
-        linked = first != np.arange(len(rows))
-        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
 
-    return cells.groupBy("shard", "row", "column").applyInPandas(compare, "a long, b long")
+def group_links(prints: np.ndarray, ids: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links of one group of prints, shard by shard of its tree.
 
+    In a crowd around one point most prints lie near every border; then comparing all at once is less work.
+    """
+    shards = [rows for _, rows in VantageTree.fit(prints, TREE_LEAF).shards(prints, reach)]
+    if sum(len(rows) ** 2 for rows in shards) > len(prints) ** 2:
+        shards = [np.arange(len(prints))]
+    for rows in shards:
+        first = link_close(prints[rows], reach)
+        linked = first != np.arange(len(rows))
+        yield ids[rows][linked], ids[rows][first[linked]]
+
+
+def compare_groups(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+    """Links within each run of rows with the same ``key``; a run may go on in the next batch."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        keys = rows["key"].to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        ends = np.append(starts[1:], len(rows))
+        if batch is not None:
+            rest = rows.iloc[starts[-1]:]
+            starts, ends = starts[:-1], ends[:-1]
+        prints, ids = rows["fingerprint"].to_numpy(np.int64).view(np.uint64), rows["id"].to_numpy()
+        found = [pair for start, end in zip(starts, ends) if end - start > 1
+                 for pair in group_links(prints[start:end], ids[start:end], reach)]
+        if found:
+            yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+
+
+def close_links(prints: DataFrame, reach: int, group_rows: int) -> DataFrame:
+    """Links (``a``, ``b``) between ids of distinct prints (``fingerprint``, ``id``) at most ``reach`` bits apart.
 
-def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, reach: int = 3, shard_rows: int = 16_000,
-                    sample_rows: int = 65_536) -> DataFrame:
+    Links within a group of close prints are reduced to a star. Groups of over ``group_rows`` prints are divided again,
+    by another cut of the bits, so a crowded block doesn't end in one task.
+    """
+    waiting = prints.select("fingerprint", "id", F.lit(0).cast("long").alias("key"))
+    links = None
+    for level in range(LEVELS):
+        keys = [F.xxhash64("key", F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask)))
+                for i, mask in enumerate(block_masks(level, reach + 1))]
+        keyed = materialize(waiting.select("fingerprint", "id", F.explode(F.array(*keys)).alias("key")), "print-groups")
+        large = materialize(keyed.groupBy("key").count().where(F.col("count") > group_rows).select("key"), "large-groups")
+        done = level == LEVELS - 1 or not large.take(1)
+        ready = keyed if done else keyed.join(large, "key", "left_anti")
+        found = ready.repartition("key").sortWithinPartitions("key", "id").mapInPandas(
+            lambda batches: compare_groups(batches, reach), "a long, b long")
+        links = found if links is None else links.unionByName(found)
+        if done:
+            return links
+        waiting = keyed.join(large, "key", "left_semi")
+    return links
+
+
+def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, reach: int = 3, group_rows: int = 16_000) -> DataFrame:
     """Every document with its fingerprint and its group of near-duplicates.
 
     Columns: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (smallest id reachable over links
@@ -170,7 +210,7 @@ def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, reach: int = 3,
     """
     marked = materialize(fingerprints(docs, words_in_shingle), "fingerprints")
     prints = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-prints")
-    groups = connected_components(close_links(prints.where("id is not null"), reach, shard_rows, sample_rows))
+    groups = connected_components(close_links(prints.where("id is not null"), reach, group_rows))
     labels = prints.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("component", "id").alias("component_id"))
     return marked.join(labels, F.col("fingerprint") == F.col("print")).select(

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -72,12 +73,13 @@ def test_near_duplicates(spark, docs, none, texts):
     assert len(got) == len(texts) and simhash.near_duplicates(none).count() == 0
 
 
-def test_close_prints_meet_in_small_shards(spark):
+@pytest.mark.parametrize("group_rows", [2, 40, 16_000])
+def test_close_prints_meet_in_small_groups(spark, group_rows):
     draw = random.Random(5)
     seeds = [draw.getrandbits(64) for _ in range(40)]
     prints = sorted({s ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for s in seeds for _ in range(12)})
     table = spark.createDataFrame([(p - (p >> 63 << 64), i) for i, p in enumerate(prints)], "fingerprint long, id long")
-    links = simhash.close_links(table, 3, shard_rows=40, sample_rows=200)
+    links = simhash.close_links(table, 3, group_rows)
     from perpwatch.llm.components import connected_components
     got = {r.node: r.component for r in connected_components(links).collect()}
     group = list(range(len(prints)))
@@ -86,6 +88,29 @@ def test_close_prints_meet_in_small_shards(spark):
     assert [got.get(i, i) for i in range(len(prints))] == group
 
 
+def test_trees_find_all_pairs_of_a_group():
+    """Groups above the size of a leaf: scattered prints, and a crowd in which all are close to many."""
+    draw = np.random.default_rng(8)
+    scattered = draw.integers(0, 1 << 63, 1500, dtype=np.uint64)
+    flips = np.uint64(1) << draw.integers(0, 64, (1500, 2), dtype=np.uint64)
+    near = scattered ^ flips[:, 0] ^ flips[:, 1]
+    crowd = scattered[0] ^ flips[:, 0] ^ (np.uint64(1) << draw.integers(0, 64, 1500, dtype=np.uint64))
+    for prints in (np.unique(np.append(scattered, near)), np.unique(crowd)):
+        links = [set(zip(a.tolist(), b.tolist())) for a, b in simhash.group_links(prints, np.arange(len(prints)), 3)]
+        group = list(range(len(prints)))
+
+        def root(i):
+            while group[i] != i:
+                i = group[i]
+            return i
+
+        for a, b in set().union(*links):
+            group[max(root(a), root(b))] = min(root(a), root(b))
+        for i, p in enumerate(prints):
+            for j in np.flatnonzero(np.bitwise_count(prints ^ p) <= 3):
+                assert root(i) == root(int(j))
+
+
 def test_mix_meets_targets(spark, docs, none):
     rows = mixing.schedule_documents(docs).collect()
     assert sum(r.size for r in rows) == sum({(r.source_size, r.target): r.source_size for r in rows}.values())
