@@ -19,6 +19,8 @@ ORACLE_SQL = {
     "ingest_latency": IS.HOURLY_LANDING_LAG_SQL,
     "frames_to_features": FS.decoded_minute_features_sql(IS.ALL_QUOTES_SQL),
     "stream_ingest": IS.STREAMED_RECORDS_SQL,
+    "stream_trade_check": IS.CHECKED_TRADES_SQL,
+    "stream_risk_scores": RS.TRAILING_RISK_SCORES_SQL,
     "stream_cooloff": US.ARRIVAL_ORDER_FIRINGS_SQL,
     "build_features_1m": FS.MINUTE_FEATURES_SQL,
     "last_quote_per_minute": FS.LAST_QUOTE_PER_MINUTE_SQL,

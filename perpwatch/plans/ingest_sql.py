@@ -193,3 +193,17 @@ UNION ALL
 SELECT 'quote' AS kind, seq, CAST(NULL AS INTEGER) AS element, ts, venue, symbol, CAST(NULL AS DECIMAL(28,10)) AS price,
   CAST(NULL AS DECIMAL(28,10)) AS size, CAST(NULL AS VARCHAR) AS side, bid_price, bid_size, ask_price, ask_size
 FROM ({ALL_QUOTES_SQL})"""
+
+CHECKED_TRADES_SQL = f"""
+WITH landed AS (SELECT DISTINCT seq, received_at FROM frames),
+t AS (SELECT * FROM ({ALL_TRADES_SQL}) JOIN landed USING (seq)
+      WHERE price > 0 AND abs(epoch_us(received_at) - epoch_us(ts)) <= 300000000
+        AND ts + INTERVAL 5 MINUTE < (SELECT max(received_at) FROM frames)),
+q AS (SELECT DISTINCT ON (venue, symbol, ts) * FROM ({ALL_QUOTES_SQL}) JOIN landed USING (seq)
+      WHERE abs(epoch_us(received_at) - epoch_us(ts)) <= 300000000 ORDER BY venue, symbol, ts, seq DESC),
+j AS (SELECT t.seq, t.element, t.ts, t.venue, t.symbol, t.price, CASE WHEN q.ts >= t.ts - INTERVAL 5 MINUTE THEN q END AS quote
+      FROM t ASOF LEFT JOIN q ON t.venue = q.venue AND t.symbol = q.symbol AND t.ts >= q.ts),
+f AS (SELECT * EXCLUDE quote, quote.ts AS quote_ts, quote.bid_price AS bid_price, quote.ask_price AS ask_price FROM j)
+SELECT seq, element, ts, venue, symbol, price,
+  CASE WHEN bid_price > 0 AND ask_price > 0 THEN 'outside' ELSE 'no_quote' END AS finding, quote_ts, bid_price, ask_price
+FROM f WHERE NOT coalesce(bid_price > 0 AND ask_price > 0 AND price BETWEEN bid_price AND ask_price, false)"""

@@ -10,6 +10,8 @@ many small files that this leaves.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,11 @@ def ingest_paths(root: str) -> dict[str, str]:
             "checkpoint": f"{root}/_checkpoint", "finished": f"{root}/_finished"}
 
 
-def ingest_batch(paths: dict[str, str]):
+def ingest_batch(paths: dict[str, str], after: Callable[[DataFrame, int | None, int], None] | None = None):
+    """The foreachBatch function of the ingest stream.
+
+    ``after`` gets the batch's new records, the latest landing time of its frames (epoch micros) and the batch id.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = materialize(N.distinct_records(N.decode_records(batch)), path=f"{paths['checkpoint']}_stage")
@@ -44,15 +50,17 @@ def ingest_batch(paths: dict[str, str]):
                               .select(*N.REJECT_COLUMNS, "received_at"), paths["rejects"], batch_id,
                               ts="received_at")
         write_batch_partition(landed, paths["seen"], batch_id, ts="received_at")
+        if after is not None:
+            after(records, progress.batch_max_us(batch, "received_at"), batch_id)
         progress.record(spark, paths["finished"], batch_id, None)
 
     return run
 
 
-def start_ingest_stream(frames: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Starts the ingest stream."""
+def start_ingest_stream(frames: DataFrame, root: str, trigger: dict | None = None, after=None) -> StreamingQuery:
+    """Starts the ingest stream; ``after`` is run at the end of each batch, see ``ingest_batch``."""
     paths = ingest_paths(root)
-    writer = frames.writeStream.foreachBatch(ingest_batch(paths)).option("checkpointLocation", paths["checkpoint"])
+    writer = frames.writeStream.foreachBatch(ingest_batch(paths, after)).option("checkpointLocation", paths["checkpoint"])
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 

@@ -16,10 +16,13 @@ RING = 8
 HIGHEST_TIME = StructType([StructField("max_us", LongType())])
 
 
-def save_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Stores a small table as the state after ``batch_id``. It is one file, so readers see all of it or none."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/ring={batch_id % RING}")
+def save_state(df: DataFrame, path: str, batch_id: int, one_file: bool = True) -> None:
+    """Stores a table as the state after ``batch_id``.
+
+    In one file, other readers see all of a state or none; a large state that only its stream reads needs no such care.
+    """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (rows.coalesce(1) if one_file else rows).write.mode("overwrite").parquet(f"{path}/ring={batch_id % RING}")
 
 
 def load_state(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import random
 import uuid
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from perpwatch.operators import normalize as N
 from perpwatch.operators.features import dedupe_features, snapshot_features
+from perpwatch.operators.reports import risk_scores
 from perpwatch.plans import reports
 from perpwatch.plans.features_sql import STREAMED_FEATURES_SQL
+from perpwatch.plans.ingest_sql import CHECKED_TRADES_SQL
 from perpwatch.schemas import FEATURES_1M, FRAMES, RAW_BOOK_L1
 from perpwatch.session import new_location, remove, shared_dir
 from perpwatch.sources.sinks import exists
@@ -19,7 +22,9 @@ from perpwatch.streaming import cooloff as SC
 from perpwatch.streaming import features as SF
 from perpwatch.streaming import ingest as SI
 from perpwatch.streaming import latest as SL
+from perpwatch.streaming import scores as SO
 from perpwatch.streaming import snapshots as SS
+from perpwatch.streaming import trade_check as ST
 from tests.compare import assert_same, tables_dir
 
 ONCE = {"availableNow": True}
@@ -195,3 +200,38 @@ def test_only_folders_of_this_process_are_removed(spark, tmp_path):
     assert not remove(spark, own + "/../own")
     spark.range(3).write.parquet(own)
     assert remove(spark, own) and not exists(spark, own)
+
+
+@pytest.mark.parametrize("sf, cuts", [("odd", 4), ("sf0.001", 3)])
+def test_trade_check_does_not_depend_on_batches(spark, sf, cuts):
+    frames = spark.read.schema(FRAMES).parquet(f"{tables_dir(sf)}/frames.parquet")
+    highest = frames.agg(F.max("seq")).first()[0]
+    landing, root = fresh_dir(spark, "frames"), fresh_dir(spark, "check")
+    for i in range(cuts):
+        land(frames.where((F.col("seq") > highest * i // cuts - (i == 0)) & (F.col("seq") <= highest * (i + 1) // cuts)), landing)
+        ST.start_trade_check(spark.readStream.schema(FRAMES).parquet(landing), f"{root}/ingest", root, ONCE).awaitTermination()
+    assert assert_same(ST.read_findings(spark, root), CHECKED_TRADES_SQL, tables_dir(sf)) > 0
+
+
+def test_scores_follow_late_and_revised_minutes(spark):
+    """Minutes come shuffled, a day apart, and are revised later, also to NULL (made-up values)."""
+    draw = random.Random(11)
+    start = dt.datetime(2024, 1, 1, 22)
+    minutes = [m for m in range(400) if m % 97 < 60] + [m + 1500 for m in range(50)]
+    rows = []
+    for market in ("a", "b"):
+        order = draw.sample(minutes, len(minutes)) + draw.sample(minutes, 60)
+        rows += [(market, m) for m in order]
+    draw.shuffle(rows)
+    rows = [(i, start + dt.timedelta(minutes=m), "v", s, draw.choice([None, 3.0, 30.0]), draw.choice([1.0, 9.0]), 9.0, 0.1,
+             draw.choice([5, 9000]), draw.choice([None, 100.0, 100.0, 100.2])) for i, (s, m) in enumerate(rows)]
+    table = spark.createDataFrame(rows, FEATURES_1M)
+    root = fresh_dir(spark, "scores")
+    run = SO.score_batch(root)
+    bounds = [0, 500, 700, 701, 800, len(rows)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        part = table.where((F.col("id") >= a) & (F.col("id") < b))
+        run(part, i)
+        if i == 2:
+            run(part, i)
+    assert sorted(SO.read_scores(spark, root).collect()) == sorted(risk_scores(dedupe_features(table)).collect())
