@@ -81,3 +81,31 @@ def breach_episodes(features: DataFrame, rules: DataFrame, settings: RuleSetting
     at_border = F.coalesce(micros("prev_ts") < first, F.lit(False)) | F.coalesce(micros("next_ts") >= last, F.lit(False))
     columns = [*key, "start_ts", "end_ts", "breaches", "min_value", "max_value", F.col("next_ts").alias("recovered_ts")]
     return runs.where(~at_border).select(*columns).unionByName(joined_runs(runs.where(at_border), key, []).select(*columns))
+
+
+def venue_incidents(episodes: DataFrame, max_gap_minutes: int = 1) -> DataFrame:
+    """Merges the episodes of a rule that overlap across a venue's markets, or follow within ``max_gap_minutes``.
+
+    Episodes cover both their start and end. They are reduced to the starts and ends at each instant, so the
+    time line of a rule and venue grows with time, not with the number of markets. ``peak_markets`` is the
+    greatest number of markets in trouble at once, ``peak_ts`` the first such instant.
+    """
+    key = ["rule_id", "venue"]
+    marks = F.array(F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                    F.struct(F.col("end_ts").alias("ts"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+    line = episodes.select(*key, F.inline(marks)).groupBy(*key, "ts").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    in_order = Window.partitionBy(*key).orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    open_before = F.coalesce(F.sum(F.col("starts") - F.col("ends")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    gap = micros("ts") - micros(F.lag("ts").over(in_order)) > max_gap_minutes * MICROS_PER_MINUTE
+    line = line.withColumn("open", open_before).withColumn("gap", F.coalesce(gap, F.lit(True)))
+    first = F.max(F.when((F.col("open") == 0) & F.col("gap"), F.col("ts"))).over(so_far)
+    line = line.withColumn("incident", first).withColumn("covering", F.col("open") + F.col("starts"))
+    spans = line.groupBy(*key, "incident").agg(
+        F.max("ts").alias("end_ts"), F.sum("starts").alias("episodes"),
+        F.max(F.struct("covering", (-micros("ts")).alias("earliest"))).alias("peak"))
+    starts = episodes.select(*key, "symbol", F.col("start_ts").alias("ts")).join(line.select(*key, "ts", "incident"), [*key, "ts"])
+    markets = starts.groupBy(*key, "incident").agg(F.countDistinct("symbol").alias("markets"))
+    return spans.join(markets, [*key, "incident"]).select(
+        *key, F.col("incident").alias("start_ts"), "end_ts", "episodes", "markets", F.col("peak.covering").alias("peak_markets"),
+        F.timestamp_micros(-F.col("peak.earliest")).alias("peak_ts"))

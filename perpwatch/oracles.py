@@ -4,6 +4,7 @@ from perpwatch.plans import features_sql as FS
 from perpwatch.plans import ingest_sql as IS
 from perpwatch.plans import reports_sql as RS
 from perpwatch.plans import rules_sql as US
+from perpwatch.plans.board_sql import MARKET_BOARD_SQL
 
 ORACLE_SQL = {
     "route_frames": IS.FRAME_KINDS_SQL,
@@ -73,4 +74,7 @@ ORACLE_SQL = {
     "breach_episodes": US.EPISODES_SQL,
     "risk_event_totals": US.EVENT_TOTALS_SQL,
     "replay_slice": US.SLICE_EVENTS_SQL,
+    "venue_incidents": US.INCIDENTS_SQL,
+    "calibrate_thresholds": US.FITTED_THRESHOLDS_SQL,
+    "frames_to_market_board": MARKET_BOARD_SQL,
 }

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perpwatch.operators import calibration as CA
 from perpwatch.operators import episodes as EP
 from perpwatch.operators import features as FE
 from perpwatch.operators import reports as R
@@ -94,6 +95,19 @@ def breach_episodes(spark, tables_dir, rule_file: str | None = None):
     return EP.breach_episodes(_features(spark, tables_dir), valid_rules(rules), settings)
 
 
+def venue_incidents(spark, tables_dir, rule_file: str | None = None):
+    """Episodes that overlap across a venue's markets, merged, to tell an outage from trouble in one market."""
+    return EP.venue_incidents(materialize(breach_episodes(spark, tables_dir, rule_file), "episodes"))
+
+
+def calibrate_thresholds(spark, tables_dir, rule_file_path: str | None = None):
+    """The shipped rules' thresholds fitted to each market, also written to ``rule_file_path`` as a rule file."""
+    thresholds = materialize(CA.calibrated_thresholds(_features(spark, tables_dir)), "thresholds")
+    lines = CA.rule_file_lines(thresholds).repartition(1).sortWithinPartitions("line").select("value")
+    lines.write.text(rule_file_path or output_path(spark, "calibrated_rules"))
+    return thresholds
+
+
 def evaluate_pass(spark: SparkSession, features: DataFrame, rules: DataFrame, log_path: str, as_of,
                   prior_events: DataFrame | None = None, settings: RuleSettings = SETTINGS) -> tuple[DataFrame, dict]:
     """One rule pass at ``as_of``: fired events are appended to the log at ``log_path``.

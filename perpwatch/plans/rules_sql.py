@@ -244,3 +244,33 @@ SELECT '{name}' AS level, {", ".join(c if c in group else f"NULL AS {c}" for c i
   count(DISTINCT (venue, symbol)) AS markets, max(ts) AS latest_ts
 FROM (SELECT DISTINCT * FROM risk_events) {"GROUP BY " + group if group else "HAVING count(*) > 0"}"""
                                        for name, group in _LEVELS.items())
+
+INCIDENTS_SQL = f"""
+WITH e AS ({EPISODES_SQL}),
+n AS (SELECT *, CASE WHEN start_ts <= max(end_ts) OVER (PARTITION BY rule_id, venue ORDER BY start_ts, symbol
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 1 MINUTE THEN 0 ELSE 1 END AS new FROM e),
+i AS (SELECT *, sum(new) OVER (PARTITION BY rule_id, venue ORDER BY start_ts, symbol) AS incident,
+        (SELECT count(*) FROM e o WHERE o.rule_id = n.rule_id AND o.venue = n.venue AND n.start_ts BETWEEN o.start_ts AND o.end_ts) AS covering
+      FROM n)
+SELECT rule_id, venue, min(start_ts) AS start_ts, max(end_ts) AS end_ts, count(*) AS episodes, count(DISTINCT symbol) AS markets,
+  max(covering) AS peak_markets, arg_max(start_ts, (covering, -epoch_us(start_ts))) AS peak_ts
+FROM i GROUP BY rule_id, venue, incident"""
+
+
+def _fitted_sql(rule_id: str, metric: str, op: str) -> str:
+    value = f"abs({metric})" if op == "abs>" else f"CAST({metric} AS DOUBLE)"
+    beyond, tightest = ("<", "max") if op == "<" else (">", "min")
+    return f"""
+SELECT '{rule_id}' AS rule_id, venue, symbol, '{metric}' AS metric, '{op}' AS op, {tightest}(v) AS threshold, n AS minutes,
+  arg_{tightest}(beyond, v) AS breaches
+FROM (SELECT venue, symbol, v, n, (SELECT count(*) FROM deduped d WHERE d.venue = c.venue AND d.symbol = c.symbol AND {value} {beyond} c.v) AS beyond
+      FROM (SELECT venue, symbol, {value} AS v, count(*) OVER (PARTITION BY venue, symbol) AS n FROM deduped WHERE {metric} IS NOT NULL) c)
+WHERE beyond * 20 <= n GROUP BY venue, symbol, n"""
+
+
+FITTED_THRESHOLDS_SQL = f"WITH {DEDUPED_FEATURES_CTE}" + "\nUNION ALL\n".join(_fitted_sql(*r[:3]) for r in SHIPPED_RULES)
+
+
+def replayed_features_sql(features_sql: str) -> str:
+    """Replay of the rule table over the features that a SQL statement builds."""
+    return _replay_sql(_OK_RULES_CTE, f"deduped AS ({features_sql})")

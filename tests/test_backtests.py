@@ -109,3 +109,14 @@ def test_action_labels_stay_valid_json(spark):
     labels = ['say "stop"', "back\\slash", "line\nbreak\ttab", "é", None, ""]
     row = spark.createDataFrame([(labels,)], "a array<string>").select(json_string_array(F.col("a")).alias("j")).first()
     assert json.loads(row.j) == labels
+
+
+def test_fitted_thresholds_make_a_rule_file(spark, tmp_path):
+    """The written file is accepted, and its rules breach exactly as often as was counted."""
+    folder, path = tables_dir("sf0.1"), str(tmp_path / "fitted")
+    fitted = jobs.calibrate_thresholds(spark, folder, path).collect()
+    breaches = jobs.rule_breaches(spark, folder, rule_file=path).groupBy("rule_id").count().collect()
+    want = {f"{r.rule_id}:{r.venue}:{r.symbol}": r.breaches for r in fitted if r.breaches}
+    assert {b.rule_id: b["count"] for b in breaches} == want and want
+    text = spark.read.text(path, wholetext=True).selectExpr("'fitted' AS file_name", "value AS content")
+    assert RF.rules_of_files(text).where("status = 'ok'").count() == len(fitted) and RF.problems(text).count() == 0
