@@ -2,7 +2,7 @@
 
 A seed is the hash of the words that a fixed mask lets through, so a changed word under a gap of
 the mask does not hide a copied passage. Documents and benchmark items that share a seed are
-aligned there, and the aligned words around it are compared.
+aligned there, and the aligned words are compared.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from perpwatch.llm.text import whole_text
 
-# 1: the word counts, 0: it may differ. Gaps two, three and five words apart.
-MASKS = ("11101011", "11011011", "10111101")
-SPAN = len(MASKS[0])
-# About 30 bytes each when broadcast.
-MOST_BROADCAST_SEEDS = 1_000_000
+# 1: the word counts, 0: it may differ. Wherever two of 10 to 13 words, or one of 8 or 9, are changed,
+# one of these masks fits between the changes.
+MASKS = ("11111", "110111", "11001011")
+SHORTEST = min(map(len, MASKS))
+# Items below this length must be contained word for word.
+TOLERANT_FROM = 8
 
 
 def words_of(column: str = "text") -> Column:
@@ -25,38 +26,45 @@ def words_of(column: str = "text") -> Column:
 
 
 def seeds_of(rows: DataFrame, *keep: str) -> DataFrame:
-    """The seeds of all ``words``: ``keep``, ``at`` (where the mask lies), ``mask`` (its number), ``seed``."""
-    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
-    hashes = [F.xxhash64(F.lit(m), *(F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"))
-              for m, mask in enumerate(MASKS)]
+    """The seeds of all ``words``: ``keep``, ``at`` (where the mask lies) and ``seed``.
+
+    Texts too short for any mask have one seed, of all their words.
+    """
+    size = F.size("words")
+    starts = F.when(size >= SHORTEST, F.sequence(F.lit(0), size - SHORTEST)).when(size > 0, F.array(F.lit(0)))
+    hashes = [F.when(F.col("at") + len(mask) <= size, F.xxhash64(
+        F.lit(m), *(F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"))) for m, mask in enumerate(MASKS)]
+    whole = F.when(size < SHORTEST, F.xxhash64(F.lit(len(MASKS)), "words"))
     return rows.select(*keep, "words", F.explode(starts).alias("at")).select(
-        *keep, "at", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
+        *keep, "at", F.explode(F.array(*hashes, whole)).alias("seed")).where("seed is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_share: float = 0.8) -> DataFrame:
     """Pairs of documents and benchmark items with a passage in common.
 
-    A shared seed aligns a document with an item and proves the words under its mask equal. All
-    seeds of one alignment together must prove ``least_share`` of some ``window`` neighbouring words
-    (of all words, in a shorter item). Columns: ``doc_id``, ``item_id``, ``equal_words`` (the most proved in
-    one alignment), ``position`` (first such word of the document).
+    A shared seed aligns a document with an item. Then all aligned words are compared: ``least_share`` of
+    some ``window`` neighbouring words (of all words, in a shorter item) must be equal. Columns:
+    ``doc_id``, ``item_id``, ``equal_words`` (the most in one alignment), ``position`` (first such word of the document).
 
-    Case, punctuation and white space do not matter. Texts and items under 8 words, null ones
-    included, are too short to match. Repeated rows give one pair; empty tables give none.
+    Case, punctuation and white space do not matter. Items of 5 to 7 words must be contained
+    unchanged; shorter ones are everyday phrases, so they only match a document that says nothing
+    else. Null texts and texts without words match nothing. Repeated rows give one pair; empty tables give none.
     """
-    items = benchmark.select("item_id", words_of().alias("words"))
-    items = items.withColumn("needed", F.ceil(F.least(F.lit(window), F.size("words")) * least_share).cast("int"))
-    seeds = seeds_of(items, "item_id", "needed").select(
-        "item_id", "needed", F.col("at").alias("item_at"), F.col("mask").alias("item_mask"), "seed")
-    if seeds.count() <= MOST_BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    shared = seeds_of(docs.select("doc_id", words_of().alias("words")), "doc_id").drop("mask").join(seeds, "seed")
-    aligned = shared.groupBy("doc_id", "item_id", "needed", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set(F.struct("item_at", "item_mask")).alias("hits"))
-    under = F.array(*(F.array(*(F.lit(i) for i, c in enumerate(mask) if c == "1")) for mask in MASKS))
-    proved = aligned.withColumn("equal", F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: F.transform(
-        F.get(under, h.item_mask), lambda i: i + h.item_at))))))
-    close = F.exists(F.transform("equal", lambda e, i: F.get("equal", i + F.col("needed") - 1) - e),
-                     lambda width: width < window)
-    return proved.where(close).groupBy("doc_id", "item_id").agg(
-        F.max(F.size("equal")).alias("equal_words"), F.min(F.col("shift") + F.get("equal", F.lit(0))).alias("position"))
+    texts = docs.select("doc_id", words_of().alias("words"))
+    items = benchmark.select("item_id", words_of().alias("item_words")).distinct()
+    seeds = seeds_of(items.select("item_id", F.col("item_words").alias("words"), F.size("item_words").alias("length")), "item_id", "length")
+    aligned = seeds_of(texts, "doc_id").join(seeds.withColumnRenamed("at", "item_at"), "seed").select(
+        "doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+
+    # Only the part of the document that lies beside the item travels on.
+    beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("length"))
+    parts = texts.join(aligned, "doc_id").select("doc_id", "item_id", "length", "shift", beside.alias("beside"))
+    length = F.size("item_words")
+    needed = F.when(length < TOLERANT_FROM, length).otherwise(F.ceil(F.least(F.lit(window), length) * least_share)).cast("int")
+    same = F.filter(F.sequence(F.lit(0), length - 1), lambda i: F.get("item_words", i) == F.get(
+        "beside", i + F.least("shift", F.lit(0))))
+    compared = parts.join(items.withColumn("needed", needed), "item_id").where(F.col("length") == length).withColumn("same", same)
+    close = F.exists(F.transform("same", lambda at, i: F.get("same", i + F.col("needed") - 1) - at), lambda width: width < window)
+    alone = (length >= SHORTEST) | (F.size("beside") == length)
+    return compared.where(close & alone).groupBy("doc_id", "item_id").agg(
+        F.max(F.size("same")).cast("int").alias("equal_words"), F.min(F.col("shift") + F.get("same", F.lit(0))).alias("position"))

@@ -18,6 +18,7 @@ WORDS = "the of and stone river cloud amber lantern quiet morning paper window o
 # Extra columns whose names clash with those that the operators make themselves.
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, fingerprint string, size int, digest string, "
           "position int, content string, score double, label int")
+SCHEMA_COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
 
 
 def prose(seed, words=60):
@@ -114,17 +115,33 @@ def test_trees_find_all_pairs_of_a_group():
 def test_mix_meets_targets(spark, docs, none):
     rows = mixing.schedule_documents(docs).collect()
     assert sum(r.size for r in rows) == sum({(r.source_size, r.target): r.source_size for r in rows}.values())
-    assert all(r.taken <= 3 * r.size and r.taken == r.size * len(r.times) for r in rows)
+    assert all(r.size * (len(r.times) - 1) < r.taken <= r.size * len(r.times) or r.taken == len(r.times) == 0 for r in rows)
+    assert all(r.taken <= 3 * r.size for r in rows)
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.schedule_documents(docs).collect()), key=str)
-    many = spark.createDataFrame(rows_of((i, prose(i, 20 + i % 9)) for i in range(1, 900)), SCHEMA)
+    # One document holds nearly all words of its source.
+    many = spark.createDataFrame(rows_of((i, prose(i, 5000 if i == 4 else 20 + i % 9)) for i in range(1, 900)), SCHEMA)
     by_source = collections.defaultdict(lambda: [0, 0])
     for r in mixing.schedule_documents(many).collect():
         by_source[r.source, r.target][0] += r.taken
         assert all(0 <= t <= 1 for t in r.times) and list(r.times) == sorted(r.times)
-    assert all(abs(taken - target) <= 15 for (_, target), (taken, _) in by_source.items())
+    assert all(taken == int(target) for (_, target), (taken, _) in by_source.items())
     assert mixing.schedule_documents(none).count() == 0
 
 
+def test_training_order_gives_the_words_taken(spark, docs):
+    many = spark.createDataFrame(rows_of((i, f" {prose(i, 9 + i % 50)}\n") for i in range(1, 200)), SCHEMA).unionByName(docs.where("doc_id > 900"))
+    schedule = mixing.schedule_documents(many)
+    ordered = mixing.in_training_order(many, schedule)
+    assert ordered.columns == [c for c in SCHEMA_COLUMNS if c != "position"] + ["position"]
+    rows = ordered.collect()
+    words, texts = collections.Counter(), {r.doc_id: r.text for r in many.collect()}
+    for r in rows:
+        words[r.doc_id] += len(r.text.split())
+        assert texts[r.doc_id].strip().startswith(r.text.strip())
+    assert words == {r.doc_id: r.taken for r in schedule.collect() if r.taken}
+    assert [r.position for r in rows] == sorted(r.position for r in rows)
+
+
 def test_targets_stop_at_their_limit(spark):
     sizes = [("a", 100), ("b", 10), ("c", 500), ("d", 0), (None, 90)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
@@ -194,6 +211,36 @@ def test_leaks_survive_changed_words(spark, none):
     assert decontaminate.find_leaks(spark.createDataFrame(rows_of(texts), SCHEMA), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_comparison_at_every_place(spark):
+    """Items of all lengths, copied into documents with changed words, against every alignment of every pair."""
+    draw = random.Random(11)
+    items = [[f"w{draw.randrange(60)}" for _ in range(n)] for n in (1, 3, 4, 5, 7, 8, 8, 9, 10, 11, 12, 13, 13, 20, 40)]
+    texts = [" ".join(items[0]), " ".join(items[2]).upper(), " ".join(items[2]) + " more", None, "", "?!", "w1 " * 3000]
+    for item in items * 12:
+        copy = list(item)
+        for at in draw.sample(range(len(copy)), min(len(copy), draw.randrange(4))):
+            copy[at] = "changed"
+        around = [f"w{draw.randrange(60)}" for _ in range(30)]
+        cut = draw.choice([0, 0, 15])
+        texts.append(", ".join(around[:cut] + copy + around[15:15 + draw.choice([0, 15])]))
+
+    def leaks(words, item):
+        n, wide = len(item), min(13, len(item))
+        if n < 5:
+            return words == item
+        need = n if n < 8 else -(-wide * 8 // 10)
+        for shift in range(-n, len(words)):
+            same = [0 <= i + shift < len(words) and words[i + shift] == w for i, w in enumerate(item)]
+            if any(sum(same[i:i + wide]) >= need for i in range(n - wide + 1)):
+                return True
+        return False
+
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if leaks(re.findall(r"\w+", (t or "").lower()), item)}
+    found = decontaminate.find_leaks(spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 60
+
+
 def test_repeated_strings(docs, none, spark):
     draw = random.Random(8)
     base = "".join(draw.choice("abcdef gh\xe9") for _ in range(4000))
