@@ -4,6 +4,9 @@ Equal strings have equal smallest hashes of their 32-byte pieces, so each string
 length is filed under that hash; neighbouring strings mostly share it and form one region. Only
 regions filed under a hash that occurs more than once travel. They are dealt by hash, and suffix
 sorting within each deal shows which strings are equal and which of them starts first.
+
+Regions are several times as long as the texts they come from, so they are worked out anew where
+they are needed and never written to a table.
 """
 
 from __future__ import annotations
@@ -18,12 +21,12 @@ from pyspark.sql import functions as F
 
 from perpwatch.llm.suffixes import equal_groups
 from perpwatch.llm.text import whole_text
-from perpwatch.session import materialize
 
 PIECE = 32
 AT_ONCE = 1 << 20
 FILTER_BITS = 27  # the filter has 2**27 bits, 16 MB, for any input; more hashes only make it less selective
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20  # bytes of text for each shard of regions
+RANGE_BYTES = 1 << 28  # bytes of text for each range of hashes at most; 16 ranges at least
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -86,54 +89,93 @@ def regions(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     return owner[first], first - begins[owner[first]], last - first + 1, least[first], twice
 
 
-def repeated_hashes(docs: DataFrame, length: int) -> np.ndarray:
-    """A filter of fixed size with a bit for each hash met in two different texts or twice in one."""
+def first_copies(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row of each text of a batch, the one with the smallest id; its copies are removed whole anyway."""
+    return rows.sort_values("doc_id", kind="stable").drop_duplicates("content", ignore_index=True)
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as differences, their highest bytes first together, which are mostly zero and compress well."""
+    return np.diff(hashes, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(parts).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
+def at_most_twice(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.append([True, True], hashes[2:] != hashes[:-2])[:len(hashes)]]
+
+
+def repeated_hashes(docs: DataFrame, length: int, size: int) -> np.ndarray:
+    """A filter of fixed size with a bit for each hash met in two texts or twice in one.
+
+    Each batch of texts sends its hashes by range, every one twice at most, so a common hash stays small.
+    """
+    range_bits = min(max(size // RANGE_BYTES, 1).bit_length() + 3, 32)
+
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for _, texts in batches_of(rows["content"]):
+            met = [np.zeros(0, np.uint64)]
+            for _, texts in batches_of(first_copies(rows)["content"]):
                 owner, _, _, key, twice = regions(texts, length)
-                whole = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64).view(np.int64)
-                yield pd.DataFrame({"key": key.view(np.int64), "text": whole[owner], "twice": twice}).drop_duplicates()
-
-    seen = docs.mapInPandas(file, "key long, text long, twice boolean").groupBy("key").agg(
-        F.min("text").alias("one"), F.max("text").alias("other"), F.max("twice").alias("twice"))
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = seen.where(F.col("twice") | (F.col("one") != F.col("other"))).groupBy(
-        F.shiftright(place, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+                order = np.lexsort((key, owner))
+                owner, key, twice = owner[order], key[order], twice[order]
+                new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[:len(key)]
+                met += [key[new], key[new & twice]]
+            hashes = at_most_twice(np.concatenate(met))
+            ranges, starts = np.unique(hashes >> np.uint64(64 - range_bits), return_index=True)
+            yield pd.DataFrame({"range": ranges.astype(np.int64), "hashes": [pack(h) for h in np.split(hashes, starts[1:])][:len(ranges)]})
+
+    def find_repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.sort(np.concatenate([unpack(h) for h in rows["hashes"]]))
+        place = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS))
+        words, starts = np.unique(place >> np.uint64(6), return_index=True)
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), starts) if len(place) else place
+        return pd.DataFrame({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
+
+    found = docs.mapInPandas(file, "range long, hashes binary").groupBy("range").applyInPandas(
+        find_repeated, "word long, bits long").toPandas()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[bits["word"].to_numpy(int)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    np.bitwise_or.at(table, found["word"].to_numpy(int), found["bits"].to_numpy(np.int64).view(np.uint64))
     return table
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``begin``, ``end`` of strings (``content``) that start earlier too; spans may overlap."""
-    known = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, length))
+    size = docs.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    known = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, length, size))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+        """The regions under repeated hashes by start and document, and their strings."""
         for rows in batches:
+            rows = first_copies(rows)
+            ids = rows["doc_id"].to_numpy()
             for first, texts in batches_of(rows["content"]):
                 owner, start, count, key, _ = regions(texts, length)
                 place = key >> np.uint64(64 - FILTER_BITS)
-                hit = (known.value[(place >> np.uint64(6)).astype(int)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-                # Copies within a batch refer to the one that starts first.
-                hit = np.flatnonzero(hit)
-                hit = hit[np.lexsort((start[hit], rows["doc_id"].to_numpy()[owner[hit] + first]))]
+                hit = np.flatnonzero((known.value[(place >> np.uint64(6)).astype(int)] >> (place & np.uint64(63))) & np.uint64(1))
+                hit = hit[np.lexsort((start[hit], ids[owner[hit] + first]))]
                 owner, start, count, key = owner[hit], start[hit], count[hit], key[hit]
                 strings = [texts[o][s:s + c + length - 1] for o, s, c in zip(owner, start, count)]
                 names = np.array([xxhash.xxh64_intdigest(s) for s in strings], np.uint64)
-                seen: set[bytes] = set()
-                yield pd.DataFrame({
-                    "key": key.view(np.int64), "name": names.view(np.int64), "doc_id": rows["doc_id"].to_numpy()[owner + first],
-                    "start": start, "count": count,
-                    "string": [None if s in seen else seen.add(s) or s for s in strings]})
-
-    filed = materialize(docs.mapInPandas(
-        cut, "key long, name long, doc_id long, start int, count int, string binary"), "regions")
-    size = filed.agg(F.sum(F.length("string"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+                yield pd.DataFrame({"key": key.view(np.int64), "name": names.view(np.int64), "doc_id": ids[owner + first],
+                                    "start": start, "count": count}), strings
+
+    def cut_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for places, _ in cut(batches):
+            yield places
+
+    def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for places, strings in cut(batches):
+            # Of copies within a batch, the one that starts first.
+            yield places.drop(columns="count").assign(string=strings).drop_duplicates(["key", "name"])
+
     # Dealt by shard once; what is left of the copies is then combined where it lies.
-    different = filed.where("string is not null").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).repartition(
+    different = docs.mapInPandas(cut_strings, "key long, name long, doc_id long, start int, string binary").withColumn(
+        "shard", F.pmod(F.xxhash64("key"), F.lit(size // SHARD_BYTES + 1))).repartition(
         "shard").groupBy("shard", "key", "name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("string").alias("string"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -160,7 +202,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         compare, "key long, name long, first_doc long, first_start int, spans array<struct<begin:int,end:int>>")
     whole = F.array(F.struct(F.lit(0).alias("begin"), (F.col("count") + length - 1).alias("end")))
     is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
-    return filed.drop("string").join(compared, ["key", "name"]).select(
+    places = docs.mapInPandas(cut_places, "key long, name long, doc_id long, start int, count int")
+    return places.join(compared, ["key", "name"]).select(
         "doc_id", "start", F.explode(F.when(is_first, F.col("spans")).otherwise(whole)).alias("span")).select(
         "doc_id", (F.col("start") + F.col("span.begin")).alias("begin"), (F.col("start") + F.col("span.end")).alias("end"))
 

@@ -260,6 +260,13 @@ def test_repeated_strings(docs, none, spark):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_hashes_survive_packing():
+    draw = np.random.default_rng(2)
+    hashes = np.sort(np.append(draw.integers(0, 1 << 64, 1000, dtype=np.uint64), np.array([0, 0, 7, 7, (1 << 64) - 1], np.uint64)))
+    assert (repeats.unpack(repeats.pack(hashes)) == hashes).all() and len(repeats.unpack(repeats.pack(hashes[:0]))) == 0
+    assert repeats.at_most_twice(np.array([5, 3, 5, 5, 1, 5], np.uint64)).tolist() == [1, 3, 5, 5]
+
+
 def test_language_model(spark, docs, none, texts):
     got = language_model.score_texts(docs, id_fold("doc_id", 7) != 2).collect()
     assert len(got) == len(texts) and all(r.score < 0 and r.base_score < 0 and r.n_known <= r.n_tokens for r in got)
