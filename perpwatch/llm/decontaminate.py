@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpwatch.llm.text import whole_text
+from perpwatch.session import materialize
 
 # 1: the word counts, 0: it may differ. Wherever two of 10 to 13 words, or one of 8 or 9, are changed,
 # one of these masks fits between the changes.
@@ -50,15 +51,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_sh
     unchanged; shorter ones are everyday phrases, so they only match a document that says nothing
     else. Null texts and texts without words match nothing. Repeated rows give one pair; empty tables give none.
     """
-    texts = docs.select("doc_id", words_of().alias("words"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
     items = benchmark.select("item_id", words_of().alias("item_words")).distinct()
     seeds = seeds_of(items.select("item_id", F.col("item_words").alias("words"), F.size("item_words").alias("length")), "item_id", "length")
-    aligned = seeds_of(texts, "doc_id").join(seeds.withColumnRenamed("at", "item_at"), "seed").select(
+    aligned = seeds_of(texts.select("doc_id", words_of().alias("words")), "doc_id").join(seeds.withColumnRenamed("at", "item_at"), "seed").select(
         "doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    # Once written, its size is known, and Spark need not shuffle the texts if it is small.
+    aligned = materialize(aligned, "aligned-passages")
 
     # Only the part of the document that lies beside the item travels on.
     beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("length"))
-    parts = texts.join(aligned, "doc_id").select("doc_id", "item_id", "length", "shift", beside.alias("beside"))
+    matched = texts.join(aligned, "doc_id", "left_semi").select("doc_id", words_of().alias("words"))
+    parts = matched.join(aligned, "doc_id").select("doc_id", "item_id", "length", "shift", beside.alias("beside"))
     length = F.size("item_words")
     needed = F.when(length < TOLERANT_FROM, length).otherwise(F.ceil(F.least(F.lit(window), length) * least_share)).cast("int")
     same = F.filter(F.sequence(F.lit(0), length - 1), lambda i: F.get("item_words", i) == F.get(
