@@ -86,7 +86,8 @@ def regions(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     chosen = np.flatnonzero(sliding(np.maximum, around, reach) == hashes[:len(least) + reach - 1])
     named, places = np.unique(hashes[chosen] ^ owner[chosen].astype(np.uint64) * FACTORS[0], return_counts=True)
     twice = np.isin(least[first] ^ owner[first].astype(np.uint64) * FACTORS[0], named[places > 1])
-    return owner[first], first - begins[owner[first]], last - first + 1, least[first], twice
+    # Least hashes are small numbers; spread out, they fill the filter and the ranges evenly.
+    return owner[first], first - begins[owner[first]], last - first + 1, least[first] * FACTORS[1], twice
 
 
 def first_copies(rows: pd.DataFrame) -> pd.DataFrame:

@@ -260,6 +260,11 @@ def test_repeated_strings(docs, none, spark):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_region_hashes_are_spread_evenly():
+    hashes = repeats.regions([prose(3, 20_000).encode()], 100)[3]
+    assert 0.4 < (hashes >> np.uint64(63)).mean() < 0.6
+
+
 def test_hashes_survive_packing():
     draw = np.random.default_rng(2)
     hashes = np.sort(np.append(draw.integers(0, 1 << 64, 1000, dtype=np.uint64), np.array([0, 0, 7, 7, (1 << 64) - 1], np.uint64)))
