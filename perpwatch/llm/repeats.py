@@ -115,7 +115,8 @@ def repeated_hashes(docs: DataFrame, length: int, size: int) -> np.ndarray:
 
     Each batch of texts sends its hashes by range, every one twice at most, so a common hash stays small.
     """
-    range_bits = min(max(size // RANGE_BYTES, 1).bit_length() + 3, 32)
+    range_bits = min(max(size // RANGE_BYTES, 1).bit_length() + 3, FILTER_BITS - 6)
+    words = 1 << (FILTER_BITS - 6 - range_bits)  # of the filter, for each range
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -132,15 +133,16 @@ def repeated_hashes(docs: DataFrame, length: int, size: int) -> np.ndarray:
 
     def find_repeated(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.sort(np.concatenate([unpack(h) for h in rows["hashes"]]))
-        place = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS))
-        words, starts = np.unique(place >> np.uint64(6), return_index=True)
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), starts) if len(place) else place
-        return pd.DataFrame({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
+        place = hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS)
+        part = np.zeros(words, np.uint64)
+        np.bitwise_or.at(part, (place >> np.uint64(6)).astype(int) % words, np.uint64(1) << (place & np.uint64(63)))
+        return pd.DataFrame({"range": rows["range"][:1], "part": [part.tobytes()]})
 
     found = docs.mapInPandas(file, "range long, hashes binary").groupBy("range").applyInPandas(
-        find_repeated, "word long, bits long").toPandas()
+        find_repeated, "range long, part binary").collect()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    np.bitwise_or.at(table, found["word"].to_numpy(int), found["bits"].to_numpy(np.int64).view(np.uint64))
+    for row in found:
+        table[row["range"] * words:(row["range"] + 1) * words] = np.frombuffer(row["part"], np.uint64)
     return table
 
 
