@@ -281,6 +281,16 @@ def test_language_model(spark, docs, none, texts):
     assert sum(r.score for r in unseen) > 1.05 * sum(r.base_score for r in unseen)
 
 
+def test_every_word_trains_the_mixer(spark):
+    words = sorted({w.encode() for w in prose(1, 500).split()})
+    table = spark.createDataFrame([(w,) for w in words], "word binary").coalesce(1)
+    counts = language_model.count_bits(table)
+    model = language_model.BitModel(counts)
+    model.learn(words)
+    weights, corrections = language_model.train_mixer(table, spark.sparkContext.broadcast(counts))
+    assert weights == pytest.approx(model.weights, abs=1e-6) and corrections == pytest.approx(model.table, abs=1e-6)
+
+
 def test_classifiers_on_unseen_texts(spark, none):
     # Made-up labels: symbols after words make a text bad, and one invented insult makes it toxic.
     rows, labels = [], []
