@@ -128,6 +128,20 @@ def test_mix_meets_targets(spark, docs, none):
     assert mixing.schedule_documents(none).count() == 0
 
 
+def test_mix_keeps_an_even_pace(spark):
+    many = spark.createDataFrame(rows_of((i, "word " * (10 + i % 9)) for i in range(1, 3000)), SCHEMA)
+    rows = mixing.schedule_documents(many).collect()
+    copies = [(t, r.size, r.source) for r in rows for t in r.times]
+    total = sum(size for _, size, _ in copies)
+    for share in (0.25, 0.5, 0.75):
+        assert sum(size for t, size, _ in copies if t < share) == pytest.approx(share * total, rel=0.01)
+    # The lightest source (s0) comes mostly in the first half, the heaviest of the named ones (s2) in the second.
+    early = {s: sum(size for t, size, of in copies if of == s and t < 0.5) / sum(size for _, size, of in copies if of == s) for s in ("s0", "s2")}
+    assert early["s0"] > 0.55 and early["s2"] < 0.48
+    alike = mixing.schedule_documents(many, weights=(1,)).collect()
+    assert all(0 <= t <= 1 for r in alike for t in r.times)
+
+
 def test_training_order_gives_the_words_taken(spark, docs):
     many = spark.createDataFrame(rows_of((i, f" {prose(i, 9 + i % 50)}\n") for i in range(1, 200)), SCHEMA).unionByName(docs.where("doc_id > 900"))
     schedule = mixing.schedule_documents(many)
